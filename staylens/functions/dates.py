@@ -11,10 +11,10 @@ _MICROS_PER_DAY = 86_400_000_000
 def parse_review_date(col: Column) -> Column:
     """Review_Date read as M/D/YYYY or as YYYY-MM-DD; anything else is NULL."""
     slashed = F.when(
-        col.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(col, F.lit("M/d/yyyy"))
+        col.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(col, "M/d/yyyy")
     )
     dashed = F.when(
-        col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(col, F.lit("yyyy-MM-dd"))
+        col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(col, "yyyy-MM-dd")
     )
     return F.coalesce(slashed, dashed)
 

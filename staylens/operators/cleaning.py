@@ -37,12 +37,17 @@ def review_text() -> Column:
     return merge_review_text(F.col("Positive_Review"), F.col("Negative_Review"))
 
 
-def clean_reviews(raw: DataFrame, sentiment_threshold: float = SENTIMENT_THRESHOLD) -> DataFrame:
+def clean_reviews(
+    raw: DataFrame,
+    sentiment_threshold: float = SENTIMENT_THRESHOLD,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Clean every raw row whose merged text is not '' (repeats kept).
 
     Values are copied or parsed from the export; unreadable numbers become
     NULL, a NULL score gives a NULL sentiment.  Tag-derived attributes take
-    the last matching tag.  Output columns follow ``CLEAN_COLUMNS``.
+    the last matching tag.  Output columns follow ``CLEAN_COLUMNS``, then
+    the raw columns named in ``keep``, unchanged.
     """
     kept = raw.select(
         "review_id",
@@ -58,6 +63,7 @@ def clean_reviews(raw: DataFrame, sentiment_threshold: float = SENTIMENT_THRESHO
         parse_decimal(F.col("lng")).alias("hotel_longitude"),
         review_text().alias("review_text"),
         F.col("Tags").alias("_tags_text"),
+        *keep,
     ).where(F.col("review_text") != F.lit(""))
     tags = parse_tags(F.col("_tags_text"))
     return kept.select(
@@ -76,6 +82,7 @@ def clean_reviews(raw: DataFrame, sentiment_threshold: float = SENTIMENT_THRESHO
         trip_type(tags).alias("trip_type"),
         visitor_type(tags).alias("visitor_type"),
         city_from_address(F.col("hotel_address")).alias("city"),
+        *keep,
     )
 
 
@@ -95,13 +102,13 @@ def current_reviews(raw: DataFrame) -> DataFrame:
     )
 
 
-def current_clean_reviews(raw: DataFrame) -> DataFrame:
+def current_clean_reviews(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean rows of the latest version of every review.
 
     A review whose latest version has no text is absent, even when an
-    earlier version had text.
+    earlier version had text.  ``keep`` names raw columns to carry along.
     """
-    return clean_reviews(current_reviews(raw))
+    return clean_reviews(current_reviews(raw), keep=keep)
 
 
 def conversion_counts(raw: DataFrame) -> DataFrame:

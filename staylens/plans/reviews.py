@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import cleaning
+from staylens.plans import sql_text
 from staylens.schemas import CLEAN_COLUMNS, CLEAN_EXPORT_COLUMNS, CLEAN_SCHEMA
 from staylens.session import job_dir
 from staylens.sources.csv_io import read_csv, write_csv
@@ -91,3 +92,37 @@ def clean_reviews_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
     path = job_dir(spark, "clean_reviews_csv_roundtrip", "csv")
     write_csv(clean, path, CLEAN_EXPORT_COLUMNS + ["review_id", "ingested_at"])
     return read_csv(spark, path, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+
+
+_W = sql_text.CLEAN_CTES
+_CLEAN_COLUMN_LIST = ", ".join(CLEAN_COLUMNS)
+
+CONVERT_RAW_REVIEWS_SQL = _W + f"SELECT {_CLEAN_COLUMN_LIST} FROM clean"
+CLEAN_REVIEWS_CSV_ROUNDTRIP_SQL = CONVERT_RAW_REVIEWS_SQL
+CURRENT_REVIEWS_SQL = _W + "SELECT * FROM current_raw"
+
+CONVERSION_COUNTS_SQL = f"""SELECT count(*) AS inputs,
+  count(*) FILTER (WHERE {sql_text.REVIEW_TEXT_SQL} <> '') AS outputs
+FROM raw_reviews"""
+
+_TAGS = sql_text.tags_sql("Tags")
+
+REVIEW_TAG_ATTRIBUTES_SQL = f"""SELECT review_id, ingested_at, {_TAGS} AS tags,
+  {sql_text.visit_length_sql(_TAGS)} AS visit_length,
+  CASE list_filter({_TAGS}, lambda t: t IN ('Business trip', 'Leisure trip'))[-1]
+       WHEN 'Business trip' THEN 'Business' WHEN 'Leisure trip' THEN 'Leisure' END AS trip_type,
+  list_filter({_TAGS}, lambda t: t IN ('Couple', 'Family with older children', 'Family with young children',
+       'Group', 'Solo traveler', 'Travelers with friends'))[-1] AS visitor_type
+FROM raw_reviews"""
+
+_KEPT_TAGS = f"SELECT unnest({_TAGS}) AS tag FROM raw_reviews WHERE {sql_text.REVIEW_TEXT_SQL} <> ''"
+
+DISTINCT_TAGS_SQL = f"SELECT DISTINCT tag FROM ({_KEPT_TAGS})"
+
+VISITOR_TYPE_COUNTS_SQL = f"""SELECT t.visitor_type, count(k.tag) AS n
+FROM (VALUES ('Couple'), ('Family with older children'), ('Family with young children'), ('Group'),
+             ('Solo traveler'), ('Travelers with friends')) AS t(visitor_type)
+LEFT JOIN ({_KEPT_TAGS}) k ON k.tag = t.visitor_type
+GROUP BY t.visitor_type"""
+
+PREVIEW_REVIEWS_SQL = "SELECT * FROM raw_reviews ORDER BY review_id, ingested_at LIMIT 5"

@@ -59,8 +59,27 @@ REVIEW_TEXT_SQL = (
 )
 
 
-def clean_select_sql(source: str) -> str:
-    """SELECT producing the clean columns from raw rows of ``source``."""
+def last_stay_tag_sql(tags: str) -> str:
+    return f"list_filter({tags}, lambda t: contains(t, 'Stayed'))[-1]"
+
+
+def visit_length_sql(tags: str) -> str:
+    second = f"string_split({last_stay_tag_sql(tags)}, ' ')[2]"
+    return f"(CASE WHEN regexp_full_match({second}, '{INTEGER_SQL}') THEN TRY_CAST({second} AS INTEGER) END)"
+
+
+# Maximal runs of characters that are not white space (Python's str.split()).
+WORD_RUN_SQL = (
+    "[^\\t\\n\\x0B\\f\\r \\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}"
+    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
+)
+
+
+def clean_select_sql(source: str, extra: str = "") -> str:
+    """SELECT producing the clean columns from raw rows of ``source``,
+    followed by the raw columns listed in ``extra``."""
+    tags = tags_sql("Tags")
+    tail = f", {extra}" if extra else ""
     return f"""
 SELECT review_id, ingested_at,
   Hotel_Address AS hotel_address, Hotel_Name AS hotel_name, Reviewer_Nationality AS reviewer_origin,
@@ -71,13 +90,12 @@ SELECT review_id, ingested_at,
   {REVIEW_TEXT_SQL} AS review_text,
   CASE WHEN {decimal_sql('Reviewer_Score')} >= 6.0 THEN 1
        WHEN {decimal_sql('Reviewer_Score')} IS NOT NULL THEN 0 END AS sentiment,
-  (CASE WHEN regexp_full_match(string_split(list_filter({tags_sql('Tags')}, lambda t: contains(t, 'Stayed'))[-1], ' ')[2], '{INTEGER_SQL}')
-        THEN TRY_CAST(string_split(list_filter({tags_sql('Tags')}, lambda t: contains(t, 'Stayed'))[-1], ' ')[2] AS INTEGER) END) AS visit_length,
-  CASE list_filter({tags_sql('Tags')}, lambda t: t IN ('Business trip', 'Leisure trip'))[-1]
+  {visit_length_sql(tags)} AS visit_length,
+  CASE list_filter({tags}, lambda t: t IN ('Business trip', 'Leisure trip'))[-1]
        WHEN 'Business trip' THEN 'Business' WHEN 'Leisure trip' THEN 'Leisure' END AS trip_type,
-  list_filter({tags_sql('Tags')}, lambda t: t IN ('Couple', 'Family with older children', 'Family with young children',
+  list_filter({tags}, lambda t: t IN ('Couple', 'Family with older children', 'Family with young children',
        'Group', 'Solo traveler', 'Travelers with friends'))[-1] AS visitor_type,
-  {CITY_SQL} AS city
+  {CITY_SQL} AS city{tail}
 FROM {source}
 WHERE {REVIEW_TEXT_SQL} <> ''"""
 
@@ -87,9 +105,11 @@ CURRENT_REVIEWS_CTE = """current_raw AS (
   QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1
 )"""
 
-# WITH clause defining ``clean`` (every kept raw row) and ``current_clean``
-# (kept rows of the latest version of every review).
+# WITH clause defining ``current_raw`` (latest version of every review),
+# ``clean`` (every kept raw row), ``current_clean`` (kept rows of the latest
+# versions) and ``current_clean_dated`` (the same with the raw Review_Date).
 CLEAN_CTES = f"""WITH {CURRENT_REVIEWS_CTE},
 clean AS ({clean_select_sql('raw_reviews')}),
-current_clean AS ({clean_select_sql('current_raw')})
+current_clean AS ({clean_select_sql('current_raw')}),
+current_clean_dated AS ({clean_select_sql('current_raw', 'Review_Date')})
 """
