@@ -100,6 +100,20 @@ FROM {source}
 WHERE {REVIEW_TEXT_SQL} <> ''"""
 
 
+# The ASCII white-space characters the text models split on.
+_SPLIT_WS = "(chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+
+def tokens_sql(expr: str) -> str:
+    """Lower-cased tokens split at each ASCII white-space character, with
+    trailing empty tokens dropped (so white-space-only text has none)."""
+    body = f"rtrim(lower({expr}), {_SPLIT_WS})"
+    return (
+        f"(CASE WHEN {expr} = '' THEN [''] WHEN {body} = '' THEN CAST([] AS VARCHAR[]) "
+        f"ELSE regexp_split_to_array({body}, '[ \\t\\n\\x0B\\f\\r]') END)"
+    )
+
+
 CURRENT_REVIEWS_CTE = """current_raw AS (
   SELECT * FROM raw_reviews
   QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1
