@@ -37,19 +37,18 @@ def review_text() -> Column:
     return merge_review_text(F.col("Positive_Review"), F.col("Negative_Review"))
 
 
-def clean_reviews(
+def clean_versions(
     raw: DataFrame,
     sentiment_threshold: float = SENTIMENT_THRESHOLD,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Clean every raw row whose merged text is not '' (repeats kept).
+    """Clean columns for every raw row, plus ``kept`` (merged text not '').
 
-    Values are copied or parsed from the export; unreadable numbers become
-    NULL, a NULL score gives a NULL sentiment.  Tag-derived attributes take
-    the last matching tag.  Output columns follow ``CLEAN_COLUMNS``, then
-    the raw columns named in ``keep``, unchanged.
+    Incremental jobs need the rows that are not kept too: a latest version
+    with no text removes the review from the clean table.  Output columns
+    follow ``CLEAN_COLUMNS``, then ``kept``, then the raw columns in ``keep``.
     """
-    kept = raw.select(
+    base = raw.select(
         "review_id",
         "ingested_at",
         F.col("Hotel_Address").alias("hotel_address"),
@@ -64,9 +63,9 @@ def clean_reviews(
         review_text().alias("review_text"),
         F.col("Tags").alias("_tags_text"),
         *keep,
-    ).where(F.col("review_text") != F.lit(""))
+    )
     tags = parse_tags(F.col("_tags_text"))
-    return kept.select(
+    return base.select(
         "review_id",
         "ingested_at",
         "hotel_address",
@@ -82,10 +81,27 @@ def clean_reviews(
         trip_type(tags).alias("trip_type"),
         visitor_type(tags).alias("visitor_type"),
         city_from_address(F.col("hotel_address")).alias("city"),
+        (F.col("review_text") != F.lit("")).alias("kept"),
         *keep,
     )
 
 
+def clean_reviews(
+    raw: DataFrame,
+    sentiment_threshold: float = SENTIMENT_THRESHOLD,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Clean every raw row whose merged text is not '' (repeats kept).
+
+    Values are copied or parsed from the export; unreadable numbers become
+    NULL, a NULL score gives a NULL sentiment.  Tag-derived attributes take
+    the last matching tag.  Output columns follow ``CLEAN_COLUMNS``, then
+    the raw columns named in ``keep``, unchanged.  The text filter is pushed
+    below the tag parsing by the optimizer, so dropped rows cost no parsing.
+    """
+    return clean_versions(raw, sentiment_threshold, keep).where(F.col("kept")).drop("kept")
+
+
 def current_reviews(raw: DataFrame) -> DataFrame:
     """The latest delivery of every review_id, all raw columns unchanged.
 

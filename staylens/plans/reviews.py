@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import cleaning
 from staylens.plans import sql_text
@@ -25,17 +24,16 @@ def clean_raw_export(
     The Parquet table at ``table_path`` (replaced when present) keeps
     review_id and ingested_at; the optional CSV export at ``csv_path`` holds
     the 13 clean columns first, then review_id and ingested_at, with text
-    kept byte for byte.  Rows read and rows written are observed during the
-    write itself, so counting costs no extra pass.
+    kept byte for byte.  Both counts come from Parquet row-count metadata
+    (of the export when it is a plain table scan, and of the written
+    table), so they cost no extra pass over the data.
     """
-    read_obs, written_obs = Observation("rows_read"), Observation("rows_written")
-    counted = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    clean = cleaning.clean_reviews(counted).observe(written_obs, F.count(F.lit(1)).alias("rows"))
-    write_parquet(clean, table_path)
-    counts = {"inputs": int(read_obs.get["rows"]), "outputs": int(written_obs.get["rows"])}
+    spark = raw.sparkSession
+    write_parquet(cleaning.clean_reviews(raw), table_path)
+    written = spark.read.parquet(table_path)
+    counts = {"inputs": raw.count(), "outputs": written.count()}
     if csv_path is not None:
-        spark = raw.sparkSession
-        write_csv(spark.read.parquet(table_path), csv_path, CLEAN_EXPORT_COLUMNS + ["review_id", "ingested_at"])
+        write_csv(written, csv_path, CLEAN_EXPORT_COLUMNS + ["review_id", "ingested_at"])
     log.info("cleaning read %(inputs)d rows and wrote %(outputs)d rows", counts)
     return counts
 
