@@ -39,7 +39,8 @@ PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
         T.StructField("snapshot", T.StringType(), False),
-        T.StructField("through", T.TimestampType(), False),
+        T.StructField("through", T.TimestampType(), True),
+        T.StructField("batch_id", T.LongType(), True),
     ]
 )
 STATE_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("kept", T.BooleanType(), False)])
@@ -85,13 +86,16 @@ class BatchStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{commit['snapshot']}/{name}")
 
-    def commit(self, previous, tables: dict[str, DataFrame], through: dt.datetime):
-        """Write ``tables`` to a new snapshot folder, then record progress."""
+    def commit(
+        self, previous, tables: dict[str, DataFrame], through: dt.datetime | None = None, batch_id: int | None = None
+    ):
+        """Write ``tables`` to a new snapshot folder, then record progress:
+        the ``ingested_at`` bound covered, or the micro-batch id applied."""
         version = 0 if previous is None else previous["version"] + 1
         snapshot = f"{self.root}/snapshots/{version:08d}-{uuid.uuid4().hex}"
         for name, df in tables.items():
             write_parquet(df, f"{snapshot}/{name}")
-        record = self.spark.createDataFrame([(version, snapshot, through)], PROGRESS_SCHEMA)
+        record = self.spark.createDataFrame([(version, snapshot, through, batch_id)], PROGRESS_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.progress_dir}/{version:08d}")
         return self.last_commit()
 
@@ -123,7 +127,7 @@ def merge_clean_batches(spark: SparkSession, raw: DataFrame, root: str, bounds)
             continue
         state = store.table(commit, "state", STATE_SCHEMA)
         merged = incremental.merge_state(state, incremental.batch_state(_batch(raw, start, end)))
-        commit = store.commit(commit, {"state": merged}, end)
+        commit = store.commit(commit, {"state": merged}, through=end)
     return incremental.clean_table(store.table(commit, "state", STATE_SCHEMA))
 
 
@@ -134,39 +138,49 @@ def merge_clean_reviews(spark: SparkSession, data_dir: str, batches: int = DEFAU
     return merge_clean_batches(spark, raw, fresh_dir(spark, "merge_clean_reviews"), batch_bounds(raw, batches))
 
 
-def summary_batches(spark: SparkSession, raw: DataFrame, root: str, bounds) -> DataFrame:
-    """Keep the hotel summary under ``root`` current, batch by batch.
+def apply_summary_batch(store: BatchStore, commit, batch_raw: DataFrame, **progress):
+    """One batch of the summary job; returns the new commit.
 
-    Per batch: the changed reviews become score-count deltas, the counts
-    are updated, and only the addresses with changed counts are recomputed
-    and replaced in the summary.  Returns the summary table.
+    The changed reviews become score-count deltas, the counts are updated,
+    and only the addresses with changed counts are recomputed and replaced
+    in the summary.
     """
-    store = BatchStore(spark, root)
-    commit = store.last_commit()
-    for start, end in bounds:
-        if commit is not None and end <= commit["through"]:
-            continue
-        state = store.table(commit, "state", STATE_SCHEMA)
-        counts = store.table(commit, "score_counts", COUNTS_SCHEMA)
-        summary = store.table(commit, "summary", SUMMARY_SCHEMA)
-        updates = incremental.batch_state(_batch(raw, start, end)).persist()
+    state = store.table(commit, "state", STATE_SCHEMA)
+    counts = store.table(commit, "score_counts", COUNTS_SCHEMA)
+    summary = store.table(commit, "summary", SUMMARY_SCHEMA)
+    updates = incremental.batch_state(batch_raw).persist()
+    deltas = None
+    try:
         changes = incremental.changed_reviews(state, updates)
         deltas = incremental.score_count_deltas(changes).persist()
         new_counts = incremental.apply_deltas(counts, deltas)
         affected = deltas.select("hotel_address").distinct()
         refreshed = incremental.summary_from_counts(new_counts.join(affected, "hotel_address", "left_semi"))
         new_summary = summary.join(affected, "hotel_address", "left_anti").unionByName(refreshed)
-        commit = store.commit(
+        return store.commit(
             commit,
             {
                 "state": incremental.merge_state(state, updates),
                 "score_counts": new_counts,
                 "summary": new_summary.select(*SUMMARY_COLUMNS),
             },
-            end,
+            **progress,
         )
+    finally:
         updates.unpersist()
-        deltas.unpersist()
+        if deltas is not None:
+            deltas.unpersist()
+
+
+def summary_batches(spark: SparkSession, raw: DataFrame, root: str, bounds) -> DataFrame:
+    """Keep the hotel summary under ``root`` current, batch by batch, and
+    return the summary table.  Resumes after the last recorded batch."""
+    store = BatchStore(spark, root)
+    commit = store.last_commit()
+    for start, end in bounds:
+        if commit is not None and end <= commit["through"]:
+            continue
+        commit = apply_summary_batch(store, commit, _batch(raw, start, end), through=end)
     return store.table(commit, "summary", SUMMARY_SCHEMA)
 
 

@@ -121,9 +121,11 @@ CURRENT_REVIEWS_CTE = """current_raw AS (
 
 # WITH clause defining ``current_raw`` (latest version of every review),
 # ``clean`` (every kept raw row), ``current_clean`` (kept rows of the latest
-# versions) and ``current_clean_dated`` (the same with the raw Review_Date).
+# versions), ``current_clean_dated`` and ``clean_dated`` (the same with the
+# raw Review_Date).
 CLEAN_CTES = f"""WITH {CURRENT_REVIEWS_CTE},
 clean AS ({clean_select_sql('raw_reviews')}),
 current_clean AS ({clean_select_sql('current_raw')}),
-current_clean_dated AS ({clean_select_sql('current_raw', 'Review_Date')})
+current_clean_dated AS ({clean_select_sql('current_raw', 'Review_Date')}),
+clean_dated AS ({clean_select_sql('raw_reviews', 'Review_Date')})
 """
