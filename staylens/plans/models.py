@@ -160,45 +160,63 @@ def _candidates() -> list[tuple[str, str, object, int]]:
     return out
 
 
-def sentiment_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def _accuracy(scored: DataFrame) -> tuple[int, float | None]:
+    row = scored.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == F.col("prediction")).alias("correct")
+    ).first()
+    return int(row["rows"]), (row["correct"] / row["rows"] if row["rows"] else None)
+
+
+def sentiment_model_selection(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """Tune each sentiment family on the training split.
 
     The training split is divided again by a seeded key hash into a fitting
     part and a validation part (VALIDATION_PERCENT percent).  Features are
-    fitted once per hash width on the fitting part and cached; every
-    candidate is fitted on them and scored on the validation part.  The
-    best setting of each family (ties: first listed) is also scored on the
-    test split.  One row per candidate.
+    fitted once per hash width on the fitting part and cached; candidates
+    are then fitted ``parallelism`` at a time (each fit is itself a
+    distributed job) and scored on the validation part.  The best setting
+    of each family (ties: first listed) is also scored on the test split.
+    One row per candidate.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     train, test = _parts(sentiment_split_table(spark, data_dir))
     is_validation = seeded_percent(VALIDATION_SEED, F.col("review_id")) < F.lit(VALIDATION_PERCENT)
     fit_rows, validation = train.where(~is_validation), train.where(is_validation)
-    featurized: dict[int, tuple] = {}
-    results = []
-    for family, settings, estimator, width in _candidates():
-        if width not in featurized:
-            features = models.Pipeline(stages=models.feature_stages(width)).fit(fit_rows)
-            cached = features.transform(fit_rows).select("review_id", "label", "features").persist()
-            featurized[width] = (features, cached)
-        features, cached = featurized[width]
-        fitted = estimator.fit(cached)
-        scored = fitted.transform(features.transform(validation))
-        row = scored.agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == F.col("prediction")).alias("correct")
-        ).first()
-        accuracy = row["correct"] / row["rows"] if row["rows"] else None
-        results.append([family, settings, int(row["rows"]), accuracy, False, None, (features, fitted)])
-    for family in dict.fromkeys(r[0] for r in results):
-        members = [r for r in results if r[0] == family]
-        best = max(members, key=lambda r: -1.0 if r[3] is None else r[3])
-        best[4] = True
-        features, fitted = best[6]
-        tested = fitted.transform(features.transform(test)).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == F.col("prediction")).alias("correct")
-        ).first()
-        best[5] = tested["correct"] / tested["rows"] if tested["rows"] else None
-    for _, cached in featurized.values():
-        cached.unpersist()
+    candidates = _candidates()
+    featurized: dict[int, tuple[DataFrame, DataFrame, DataFrame]] = {}
+    for width in dict.fromkeys(c[3] for c in candidates):
+        features = models.Pipeline(stages=models.feature_stages(width)).fit(fit_rows)
+        featurized[width] = tuple(
+            features.transform(part).select("label", "features").persist() for part in (fit_rows, validation, test)
+        )
+
+    def evaluate(candidate):
+        family, settings, estimator, width = candidate
+        fit_part, validation_part, _ = featurized[width]
+        fitted = estimator.fit(fit_part)
+        rows, accuracy = _accuracy(fitted.transform(validation_part))
+        return [family, settings, rows, accuracy, False, None, fitted, width]
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(evaluate, candidates))
+        best_rows = []
+        for family in dict.fromkeys(r[0] for r in results):
+            members = [r for r in results if r[0] == family]
+            best = max(members, key=lambda r: -1.0 if r[3] is None else r[3])
+            best[4] = True
+            best_rows.append(best)
+
+        def test_accuracy(best):
+            best[5] = _accuracy(best[6].transform(featurized[best[7]][2]))[1]
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(test_accuracy, best_rows))
+    finally:
+        for parts in featurized.values():
+            for part in parts:
+                part.unpersist()
     return spark.createDataFrame(
         [tuple(r[:6]) for r in results],
         "model_family string, settings string, validation_rows long, validation_accuracy double, "
