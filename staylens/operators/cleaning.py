@@ -102,29 +102,40 @@ def clean_reviews(
     return clean_versions(raw, sentiment_threshold, keep).where(F.col("kept")).drop("kept")
 
 
-def current_reviews(raw: DataFrame) -> DataFrame:
-    """The latest delivery of every review_id, all raw columns unchanged.
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The row with the greatest ingested_at of every review_id.
 
     Rows sharing (review_id, ingested_at) are identical, so any one of them
-    answers.  The window is partitioned by review_id; Spark pushes the
-    ``row_number() = 1`` limit below the shuffle, so repeated deliveries in
-    one input split are dropped before they are exchanged.
+    answers.  The window is partitioned by review_id, whose groups are tiny
+    (a delivery and its edits); Spark applies the ``row_number() = 1`` limit
+    before the shuffle as well, so repeated deliveries in one input split
+    are dropped before they are exchanged.
     """
     latest = Window.partitionBy("review_id").orderBy(F.col("ingested_at").desc())
     return (
-        raw.withColumn("_version_rank", F.row_number().over(latest))
+        rows.withColumn("_version_rank", F.row_number().over(latest))
         .where(F.col("_version_rank") == 1)
-        .select(*RAW_COLUMNS)
+        .drop("_version_rank")
     )
 
 
+def current_reviews(raw: DataFrame) -> DataFrame:
+    """The latest delivery of every review_id, all raw columns unchanged."""
+    return latest_versions(raw).select(*RAW_COLUMNS)
+
+
 def current_clean_reviews(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean rows of the latest version of every review.
 
     A review whose latest version has no text is absent, even when an
     earlier version had text.  ``keep`` names raw columns to carry along.
+
+    Cleaning is a per-row function, so rows are cleaned before the latest
+    version is picked: the shuffle by review_id then carries only the
+    derived columns a query uses (often an address and a score), not the
+    review text the keep test reads.
     """
-    return clean_reviews(current_reviews(raw), keep=keep)
+    return latest_versions(clean_versions(raw, keep=keep)).where(F.col("kept")).drop("kept")
 
 
 def conversion_counts(raw: DataFrame) -> DataFrame:
