@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions import parse_review_date, strip_unicode
+from staylens.functions import parse_decimal, parse_review_date, strip_unicode
 
 # Relative accuracy of approximate percentiles: rank error at most n / 10000.
 PERCENTILE_ACCURACY = 10_000
@@ -160,3 +160,50 @@ def approx_distinct_origins_by_hotel(clean: DataFrame) -> DataFrame:
             F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("long").alias("origins"),
         )
     )
+
+
+# Bands of the reviewer's own review count: (label, lowest count, highest count).
+EXPERIENCE_BANDS = [("1", 1, 1), ("2-4", 2, 4), ("5-9", 5, 9), ("10-24", 10, 24), ("25+", 25, None)]
+
+
+def experience_band(col) -> F.Column:
+    """Band label of a reviewer's review count; 'unknown' when missing or below 1."""
+    result = None
+    for label, low, high in EXPERIENCE_BANDS:
+        cond = col >= F.lit(low) if high is None else col.between(low, high)
+        result = F.when(cond, F.lit(label)) if result is None else result.when(cond, F.lit(label))
+    return result.otherwise(F.lit("unknown"))
+
+
+def reviewer_experience_summary(clean: DataFrame) -> DataFrame:
+    """Scored reviews, mean score and positive share by how many reviews the
+    reviewer has written (in bands)."""
+    return (
+        scored(clean)
+        .groupBy(experience_band(F.col("number_user_reviews")).alias("experience"))
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.avg("score").alias("average_score"),
+            F.avg("sentiment").alias("positive_share"),
+        )
+    )
+
+
+def hotel_rating_gap(clean: DataFrame) -> DataFrame:
+    """Per address: the site's published mean (Average_Score of the most
+    recently delivered current review), the mean of the current review
+    scores, their count and the gap (review mean minus published mean).
+
+    ``clean`` must carry the raw ``Average_Score`` column.
+    """
+    latest = F.struct(F.col("ingested_at"), F.col("review_id"))
+    return (
+        clean.where(F.col("hotel_address").isNotNull())
+        .groupBy("hotel_address")
+        .agg(
+            F.max_by(parse_decimal(F.col("Average_Score")), latest).alias("published_score"),
+            F.avg("score").alias("review_mean"),
+            F.count("score").alias("reviews"),
+        )
+        .withColumn("gap", F.col("review_mean") - F.col("published_score"))
+    )

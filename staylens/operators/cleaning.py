@@ -191,6 +191,7 @@ def visitor_type_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def preview(raw: DataFrame, k: int = 5) -> DataFrame:
-    """The first ``k`` raw rows by (review_id, ingested_at), all columns."""
-    return raw.orderBy("review_id", "ingested_at").limit(k)
+def preview(df: DataFrame, k: int = 5, order: tuple[str, ...] = ("review_id", "ingested_at")) -> DataFrame:
+    """The first ``k`` rows of any table in ``order`` (the export's key
+    order by default), all columns; a distributed top-k, not a sort."""
+    return df.orderBy(*order).limit(k)

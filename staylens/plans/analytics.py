@@ -49,6 +49,14 @@ def approx_distinct_origins_by_hotel(spark: SparkSession, data_dir: str) -> Data
     return analytics.approx_distinct_origins_by_hotel(_current_clean(spark, data_dir))
 
 
+def reviewer_experience_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.reviewer_experience_summary(_current_clean(spark, data_dir))
+
+
+def hotel_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.hotel_rating_gap(_current_clean(spark, data_dir, keep=("Average_Score",)))
+
+
 _W = sql_text.CLEAN_CTES
 
 CITY_SCORE_SUMMARY_SQL = _W + """SELECT city, count(DISTINCT hotel_address) AS hotels, count(score) AS reviews,
@@ -80,3 +88,18 @@ FROM current_clean WHERE score IS NOT NULL GROUP BY visit_length"""
 
 SCORE_HISTOGRAM_SQL = _W + """SELECT score, count(*) AS reviews, count(*) / sum(count(*)) OVER () AS share
 FROM current_clean WHERE score IS NOT NULL GROUP BY score"""
+
+REVIEWER_EXPERIENCE_SUMMARY_SQL = _W + """SELECT CASE WHEN number_user_reviews = 1 THEN '1'
+    WHEN number_user_reviews BETWEEN 2 AND 4 THEN '2-4' WHEN number_user_reviews BETWEEN 5 AND 9 THEN '5-9'
+    WHEN number_user_reviews BETWEEN 10 AND 24 THEN '10-24' WHEN number_user_reviews >= 25 THEN '25+'
+    ELSE 'unknown' END AS experience,
+  count(*) AS reviews, avg(score) AS average_score, avg(sentiment) AS positive_share
+FROM current_clean WHERE score IS NOT NULL GROUP BY 1"""
+
+HOTEL_RATING_GAP_SQL = sql_text.CLEAN_CTES.replace(
+    "current_clean_dated AS (", "current_clean_avg AS (" + sql_text.clean_select_sql("current_raw", "Average_Score") + "),\ncurrent_clean_dated AS ("
+) + f"""SELECT hotel_address, published_score, review_mean, reviews, review_mean - published_score AS gap FROM (
+  SELECT hotel_address,
+    first({sql_text.decimal_sql('Average_Score')} ORDER BY ingested_at DESC, review_id DESC) AS published_score,
+    avg(score) AS review_mean, count(score) AS reviews
+  FROM current_clean_avg WHERE hotel_address IS NOT NULL GROUP BY hotel_address)"""
