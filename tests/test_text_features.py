@@ -132,3 +132,27 @@ def test_approx_top_tokens_exact_on_small_data(spark, tiny):
     for token, n in counts.items():
         if n > kth + 0.002 * total:
             assert token in names
+
+
+SQL_HASH_CASES = [
+    (plans.hashed_term_frequencies, plans.HASHED_TERM_FREQUENCIES_SQL),
+    (plans.idf_weights, plans.IDF_WEIGHTS_SQL),
+    (plans.review_tfidf_features, plans.REVIEW_TFIDF_FEATURES_SQL),
+    (plans.hash_bucket_collisions, plans.HASH_BUCKET_COLLISIONS_SQL),
+    (plans.naive_bayes_parameters, plans.NAIVE_BAYES_PARAMETERS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_HASH_CASES, ids=[c[0].__name__ for c in SQL_HASH_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_hashed_jobs_equal_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_naive_bayes_job_equals_sql(spark, request, which):
+    from staylens.plans import models
+
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(models.train_sentiment_naive_bayes(spark, data_dir), data_dir, models.TRAIN_SENTIMENT_NAIVE_BAYES_SQL)
