@@ -142,12 +142,13 @@ def review_versions(raw: DataFrame) -> DataFrame:
     """Reviews delivered more than once: deliveries, versions, first and
     last arrival, and the score of the first and the latest version.
 
-    Rows are first reduced to distinct (review_id, ingested_at) versions;
-    both aggregations are keyed by review_id, so they share one shuffle.
+    Rows are first reduced to distinct (review_id, ingested_at) versions
+    with partial aggregation, so even a review delivered millions of times
+    is combined map-side before any shuffle; the second aggregation then
+    sees only a handful of versions per review.
     """
     versions = (
-        raw.repartition("review_id")
-        .groupBy("review_id", "ingested_at")
+        raw.groupBy("review_id", "ingested_at")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.first(parse_decimal(F.col("Reviewer_Score"))).alias("score"),
@@ -181,25 +182,27 @@ def ingest_batch_profile(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
     edited reviews and reviews arriving more than ``late_after_days`` after
     they were written.
 
-    The review_id window and the two per-review steps share one shuffle by
-    review_id; only small per-review rows are shuffled again by day.
+    Deliveries are first combined into distinct (review_id, ingested_at)
+    versions by partial aggregation, so repeated copies never travel as raw
+    rows; the "earlier version exists" test then runs over the few versions
+    of each review, and only per-review rows are shuffled again by day.
     """
-    by_review = Window.partitionBy("review_id")
     rows = raw.select(
         "review_id",
         "ingested_at",
         utc_day(F.col("ingested_at")).alias("day"),
-        (F.col("ingested_at") > F.min("ingested_at").over(by_review)).alias("is_edit"),
-        parse_review_date(F.col("Review_Date")).alias("review_date"),
-    ).withColumn(
-        "is_late", F.coalesce(F.datediff("day", "review_date") > F.lit(late_after_days), F.lit(False))
+        F.coalesce(
+            F.datediff(utc_day(F.col("ingested_at")), parse_review_date(F.col("Review_Date")))
+            > F.lit(late_after_days),
+            F.lit(False),
+        ).alias("is_late"),
     )
-    versions = rows.groupBy("day", "review_id", "ingested_at").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("is_edit").alias("is_edit"),
-        F.max("is_late").alias("is_late"),
+    versions = rows.groupBy("review_id", "ingested_at", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.max("is_late").alias("is_late")
     )
-    per_review = versions.groupBy("day", "review_id").agg(
+    by_review = Window.partitionBy("review_id")
+    flagged = versions.withColumn("is_edit", F.col("ingested_at") > F.min("ingested_at").over(by_review))
+    per_review = flagged.groupBy("day", "review_id").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("versions"),
         F.max("is_edit").alias("is_edit"),

@@ -13,7 +13,8 @@ from __future__ import annotations
 import bisect
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows one bucket may hold before the input is split into more buckets.
@@ -22,17 +23,22 @@ ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 20_000
 
 
-def _bucket_column(order_col: str, splits: list[float]) -> Column:
-    """Index of the bucket of ``order_col``: number of split points <= value.
-
-    A monotone function of the value, so ordering by (bucket, value) equals
-    ordering by value whatever the split points are.
-    """
+def _with_bucket(df: DataFrame, order_col: str, splits: list[float]) -> DataFrame:
+    """Add ``_bucket``, the index of the range of ``order_col`` between split
+    points (a binary search in the JVM).  A monotone function of the value,
+    so ordering by (bucket, value) equals ordering by value whatever the
+    split points are."""
     if not splits:
-        return F.lit(0)
-    points = F.array(*[F.lit(float(s)) for s in splits])
-    value = F.col(order_col).cast("double")
-    return F.size(F.filter(points, lambda p: p <= value))
+        return df.withColumn("_bucket", F.lit(0))
+    bucketizer = Bucketizer(
+        splits=[-math.inf, *splits, math.inf], inputCol="_order_value", outputCol="_bucket_value"
+    )
+    valued = df.withColumn("_order_value", F.col(order_col).cast("double"))
+    return (
+        bucketizer.transform(valued)
+        .withColumn("_bucket", F.col("_bucket_value").cast("int"))
+        .drop("_order_value", "_bucket_value")
+    )
 
 
 def _splits(df: DataFrame, order_col: str, rows: int) -> list[float]:
@@ -53,7 +59,7 @@ def global_row_number(df: DataFrame, order_col: str, out: str = "position") -> D
     """
     rows = df.count()
     splits = _splits(df, order_col, rows)
-    bucketed = df.withColumn("_bucket", _bucket_column(order_col, splits))
+    bucketed = _with_bucket(df, order_col, splits)
     counts = sorted(
         (r["_bucket"], r["n"]) for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
     )
@@ -79,7 +85,7 @@ def nth_smallest(df: DataFrame, order_col: str, n: int) -> float | int | None:
     if n > rows:
         return None
     splits = _splits(df, order_col, rows)
-    bucketed = df.withColumn("_bucket", _bucket_column(order_col, splits))
+    bucketed = _with_bucket(df, order_col, splits)
     counts = sorted(
         (r["_bucket"], r["n"]) for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
     )

@@ -131,11 +131,11 @@ def regression_run_metrics(runs: DataFrame, predictions: DataFrame) -> DataFrame
 def accuracy_by_city(runs: DataFrame, predictions: DataFrame, current_clean: DataFrame) -> DataFrame:
     """Accuracy of every sentiment run per hotel city of the scored review.
 
-    Predictions are hash-partitioned by review_id before de-duplication, so
-    the de-duplication and the join with the clean reviews (which are
-    already partitioned by review_id) share a single exchange.
+    Repeated prediction rows are combined map-side by the de-duplication
+    before they are shuffled, then joined to the clean reviews by review_id
+    (adaptive execution splits a skewed join partition if one appears).
     """
-    preds = predictions.select(*PREDICTION_COLUMNS).repartition("review_id").distinct()
+    preds = distinct_predictions(predictions)
     sentiment_runs = small_side(runs_of_task(runs, "sentiment").select("run_id"))
     matched = preds.join(sentiment_runs, "run_id", "left_semi").join(
         current_clean.select("review_id", "city"), "review_id"
@@ -162,7 +162,6 @@ def misclassified_reviews(runs: DataFrame, predictions: DataFrame, current_clean
         predictions.select("run_id", "review_id", "label", "prediction")
         .where(F.col("prediction") != F.col("label"))
         .join(test_runs, "run_id", "left_semi")
-        .repartition("review_id")
         .distinct()
     )
     return wrong.join(current_clean.select("review_id", "score", "review_text"), "review_id").select(
