@@ -74,6 +74,7 @@ def test_edit_and_removal_across_batches(spark, tmp_path):
         )
         return tuple(values[c] for c in RAW_SCHEMA.fieldNames())
 
+    # Made-up reviews for the test: a repeat, an edit and a removal.
     rows = [
         row(1, 1, "good", "8.0"),
         row(2, 1, "fine", "6.0"),

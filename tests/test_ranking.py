@@ -32,6 +32,7 @@ def test_nth_smallest(spark, small_buckets):
 def test_balance_examples(spark):
     from staylens.operators import sampling
 
+    # Made-up labelled rows for the test.
     rows = [(i, float(lab), "t") for i, lab in enumerate([1, 1, 0, 1, 0, 1])]
     df = spark.createDataFrame(rows, "review_id long, label double, review_text string")
     assert sorted(r.review_id for r in sampling.balanced_sentiment_set(df).collect()) == [0, 1, 2, 4]

@@ -6,6 +6,7 @@ from staylens.sources.raw_csv import read_raw_csv
 
 
 def test_ids_follow_file_order_across_splits(spark, tmp_path):
+    # A made-up export for the test: 3,000 short single-line reviews.
     path = tmp_path / "export.csv"
     header = ",".join(RAW_TEXT_COLUMNS)
     lines = [header]

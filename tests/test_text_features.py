@@ -39,6 +39,7 @@ def py_tokens(s: str) -> list[str]:
 
 
 def test_tokenizer_edge_cases(spark):
+    # Made-up review texts for the test.
     rows = [(1, " Big  Room "), (2, "a\tb, c"), (3, " "), (4, "x\n\nY\r")]
     df = spark.createDataFrame(rows, "review_id long, review_text string")
     got = {}
