@@ -48,6 +48,9 @@ def _current_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 # data rather than by the cluster: small sets avoid per-task overhead on
 # each of up to a thousand iterations, large sets still spread out.
 TRAINING_ROWS_PER_PARTITION = 50_000
+# A feed-forward network costs far more per row than a linear model (every
+# row passes through dense layers), so its training rows are spread thinner.
+NETWORK_ROWS_PER_PARTITION = 2_500
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
@@ -77,13 +80,26 @@ def _parts(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _spread_rows(df: DataFrame, rows_per_partition: int) -> DataFrame:
+    parts = max(1, -(-df.count() // rows_per_partition))
+    return df.repartition(parts, "review_id") if parts > 1 else df
+
+
 def train_and_test(
-    spark: SparkSession, data_dir: str, predictor, num_features: int = models.NUM_FEATURES, save_to: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    predictor,
+    num_features: int = models.NUM_FEATURES,
+    save_to: str | None = None,
+    rows_per_partition: int | None = None,
 ) -> DataFrame:
     """Fit tokenizer, hashing, IDF and ``predictor`` on the training split,
     optionally save the fitted pipeline, and report the test confusion
-    matrix and accuracy."""
+    matrix and accuracy.  ``rows_per_partition`` re-spreads the training
+    rows for predictors that are expensive per row."""
     train, test = _parts(sentiment_split_table(spark, data_dir))
+    if rows_per_partition is not None:
+        train = _spread_rows(train, rows_per_partition)
     model = models.fit_text_model(train, predictor, num_features)
     if save_to is not None:
         save_model(model, save_to)
@@ -108,7 +124,9 @@ def train_sentiment_perceptron(
     spark: SparkSession, data_dir: str, layers: tuple[int, ...] = models.PERCEPTRON_LAYERS
 ) -> DataFrame:
     """Fit a feed-forward network whose input layer is the hash width."""
-    return train_and_test(spark, data_dir, models.perceptron(layers), num_features=layers[0])
+    return train_and_test(
+        spark, data_dir, models.perceptron(layers), num_features=layers[0], rows_per_partition=NETWORK_ROWS_PER_PARTITION
+    )
 
 
 def train_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,10 +203,13 @@ def sentiment_model_selection(spark: SparkSession, data_dir: str, parallelism: i
     fit_rows, validation = train.where(~is_validation), train.where(is_validation)
     candidates = _candidates()
     featurized: dict[int, tuple[DataFrame, DataFrame, DataFrame]] = {}
-    for width in dict.fromkeys(c[3] for c in candidates):
+    for family, _, _, width in candidates:
+        if width in featurized:
+            continue
         features = models.Pipeline(stages=models.feature_stages(width)).fit(fit_rows)
+        fitting = _spread_rows(fit_rows, NETWORK_ROWS_PER_PARTITION) if family == "perceptron" else fit_rows
         featurized[width] = tuple(
-            features.transform(part).select("label", "features").persist() for part in (fit_rows, validation, test)
+            features.transform(part).select("label", "features").persist() for part in (fitting, validation, test)
         )
 
     def evaluate(candidate):
