@@ -2,8 +2,10 @@
 
 Spark's CSV writer trims values and escapes quotes with a backslash by
 default; both change review text.  These helpers write without trimming,
-double embedded quotes as CSV expects, write '' as an empty quoted field and
-NULL as an empty field, and keep timestamps to the microsecond.  Reading goes
+double embedded quotes as CSV expects, write both '' and NULL as an empty
+field (as Python's csv module does, so a string column may read back NULL
+where it held ''; review text is never ''), and keep timestamps to the
+microsecond.  Reading goes
 by header name, every field as text first, then each column is cast to its
 declared type, so a reordered or wider file still binds correctly.
 """
@@ -22,7 +24,7 @@ WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
+    "emptyValue": "",
     "nullValue": "",
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
