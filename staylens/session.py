@@ -24,16 +24,17 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
             "executor can reach before running staylens jobs on a cluster"
         )
-    value = tempfile.mkdtemp(prefix="staylens-")
-    spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
