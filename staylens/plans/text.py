@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.operators import cleaning, sampling, text
 from staylens.plans import sampling as sampling_plan

@@ -3,7 +3,6 @@ restart in the middle) each result equals its batch counterpart."""
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators import cleaning, hotels, models as model_ops, sampling
