@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,8 @@ SUMMARY_SCHEMA = T.StructType(
     ]
 )
 DEFAULT_BATCHES = 4
+# Progress records keep batch bounds to the microsecond.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 class BatchStore:
@@ -78,7 +80,12 @@ class BatchStore:
         """The newest progress record, or None before the first batch."""
         if not path_exists(self.spark, self.progress_dir):
             return None
-        log = self.spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", "true").json(self.progress_dir)
+        log = (
+            self.spark.read.schema(PROGRESS_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .option("timestampFormat", TIMESTAMP_FORMAT)
+            .json(self.progress_dir)
+        )
         return log.orderBy(F.col("version").desc()).limit(1).first()
 
     def table(self, commit, name: str, schema: T.StructType) -> DataFrame:
@@ -96,8 +103,10 @@ class BatchStore:
         for name, df in tables.items():
             write_parquet(df, f"{snapshot}/{name}")
         record = self.spark.createDataFrame([(version, snapshot, through, batch_id)], PROGRESS_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.progress_dir}/{version:08d}")
-        return self.last_commit()
+        record.coalesce(1).write.mode("errorifexists").option("timestampFormat", TIMESTAMP_FORMAT).json(
+            f"{self.progress_dir}/{version:08d}"
+        )
+        return Row(version=version, snapshot=snapshot, through=through, batch_id=batch_id)
 
 
 def batch_bounds(raw: DataFrame, batches: int = DEFAULT_BATCHES) -> list[tuple[dt.datetime, dt.datetime]]:

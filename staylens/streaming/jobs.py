@@ -74,13 +74,15 @@ def stream_clean_reviews(spark: SparkSession, source: DataFrame, table_path: str
 
 def _exactly_once(store: incremental.BatchStore, step):
     """Wrap a per-batch step so a micro-batch replayed after a restart is
-    applied at most once."""
+    applied at most once.  The commit log is read once when the query
+    starts; each step returns the commit it wrote."""
+    last = {"commit": store.last_commit()}
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        commit = store.last_commit()
+        commit = last["commit"]
         if commit is not None and commit["batch_id"] is not None and batch_id <= commit["batch_id"]:
             return
-        step(store, commit, batch, batch_id)
+        last["commit"] = step(store, commit, batch, batch_id)
 
     return run
 
@@ -91,7 +93,7 @@ def stream_hotel_summary(spark: SparkSession, source: DataFrame, store_root: str
     store = incremental.BatchStore(spark, store_root)
 
     def step(store, commit, batch, batch_id):
-        incremental.apply_summary_batch(store, commit, batch, batch_id=batch_id)
+        return incremental.apply_summary_batch(store, commit, batch, batch_id=batch_id)
 
     _run(source.writeStream.foreachBatch(_exactly_once(store, step)), checkpoint)
     return store.table(store.last_commit(), "summary", incremental.SUMMARY_SCHEMA)
@@ -147,7 +149,7 @@ def stream_daily_review_counts(
             keys = ["city", "review_date"]
             refreshed = _daily_counts(merged.join(affected, keys, "left_semi"))
             new_counts = counts.join(affected, keys, "left_anti").unionByName(refreshed)
-            store.commit(commit, {"seen": merged, "counts": new_counts}, batch_id=batch_id)
+            return store.commit(commit, {"seen": merged, "counts": new_counts}, batch_id=batch_id)
         finally:
             fresh.unpersist()
 

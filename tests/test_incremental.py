@@ -92,3 +92,14 @@ def test_edit_and_removal_across_batches(spark, tmp_path):
     assert got["1 Canal Amsterdam"].average_score == 5.5
     clean = incremental.merge_clean_batches(spark, raw, str(tmp_path / "c"), bounds)
     assert sorted((r.review_id, r.score) for r in clean.collect()) == [(1, 5.0), (2, 6.0)]
+
+
+def test_progress_keeps_microseconds(spark, tmp_path):
+    import datetime as dt
+
+    from staylens.plans.incremental import BatchStore, STATE_SCHEMA
+
+    store = BatchStore(spark, str(tmp_path / "store"))
+    bound = dt.datetime(2017, 5, 1, 12, 30, 15, 123456)
+    store.commit(None, {"state": spark.createDataFrame([], STATE_SCHEMA)}, through=bound)
+    assert store.last_commit()["through"] == bound
