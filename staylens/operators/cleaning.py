@@ -61,10 +61,12 @@ def clean_versions(
         parse_decimal(F.col("lat")).alias("hotel_latitude"),
         parse_decimal(F.col("lng")).alias("hotel_longitude"),
         review_text().alias("review_text"),
-        F.col("Tags").alias("_tags_text"),
+        parse_tags(F.col("Tags")).alias("_tags"),
         *keep,
     )
-    tags = parse_tags(F.col("_tags_text"))
+    # Tags are parsed once; the optimizer keeps this projection separate
+    # rather than repeat the parsing for each of the three attributes.
+    tags = F.col("_tags")
     return base.select(
         "review_id",
         "ingested_at",
