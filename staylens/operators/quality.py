@@ -83,8 +83,8 @@ def quarantine_invalid_reviews(current_raw: DataFrame) -> DataFrame:
     One row per (review_id, reason); raw_value shows the offending text.
     The reviews stay in the clean table with NULLs; this is a side table.
     """
-    kept = current_raw.where(review_text() != F.lit(""))
-    tags = parse_tags(F.col("Tags"))
+    kept = current_raw.where(review_text() != F.lit("")).withColumn("_tags", parse_tags(F.col("Tags")))
+    tags = F.col("_tags")
     last_stay = F.try_element_at(F.filter(tags, lambda t: t.contains(STAY_MARKER)), F.lit(-1))
     lat, lng = F.col("lat"), F.col("lng")
     shown = F.concat(
