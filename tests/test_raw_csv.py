@@ -31,3 +31,21 @@ def test_ids_follow_file_order_across_splits(spark, tmp_path):
     clean = cleaning.clean_reviews(raw).where("review_id = 11").first()
     assert clean.review_text == " row 10 "
     assert (clean.visit_length, clean.trip_type, clean.visitor_type) == (2, "Leisure", "Couple")
+
+
+def test_multiline_fields_keep_their_line_breaks(spark, tmp_path):
+    # A made-up two-row export whose first review spans two lines.
+    path = tmp_path / "export.csv"
+    header = ",".join(RAW_TEXT_COLUMNS)
+
+    def line(positive):
+        fields = {c: "" for c in RAW_TEXT_COLUMNS}
+        fields["Hotel_Name"] = "Hotel A"
+        fields["Positive_Review"] = positive
+        fields["Negative_Review"] = "No Negative"
+        return ",".join(fields[c] for c in RAW_TEXT_COLUMNS)
+
+    path.write_text("\n".join([header, line('" first\nsecond ""quoted"" "'), line("plain")]) + "\n", encoding="utf-8")
+    raw = read_raw_csv(spark, str(path), multiline=True)
+    got = {r.review_id: r.Positive_Review for r in raw.collect()}
+    assert got == {1: ' first\nsecond "quoted" ', 2: "plain"}
