@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import contamination, licenses, lines, mixing, simhash, toxicity
+from staylens.llm import contamination, licenses, lines, mixing, simhash, suffixes, toxicity
 from staylens.sources.tables import read_table
 
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
@@ -109,3 +109,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items.cast("binary"), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occurred before."""
+    return suffixes.remove_repeats(read_table(spark, data_dir, "documents")).select("doc_id", "repeats.*")
