@@ -350,8 +350,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 6 << 2
     texts = blocked.withColumn("text", F.col("text").cast("binary"))
     result = StructType([f for f in docs.drop("repeats").schema.fields] + [StructField("repeats", REPEATS)])
     steps = _Steps(length, n, to_arrow_schema(result))
-    own = texts.select("doc_id", "text", BLOCK)
-    answers = own.groupBy(BLOCK).applyInArrow(lambda t: steps.ask(t), _ASKED).groupBy("bucket").applyInArrow(lambda t: steps.answer(t), _ASKED)
-    pieces = own.groupBy(BLOCK).cogroup(answers.groupBy(BLOCK)).applyInArrow(lambda t, u: steps.cut_pieces(t, u), _PIECES)
+    # All three readers take the same columns, so the texts are shuffled once.
+    answers = texts.groupBy(BLOCK).applyInArrow(lambda t: steps.ask(t), _ASKED).groupBy("bucket").applyInArrow(lambda t: steps.answer(t), _ASKED)
+    pieces = texts.groupBy(BLOCK).cogroup(answers.groupBy(BLOCK)).applyInArrow(lambda t, u: steps.cut_pieces(t, u), _PIECES)
     removed = pieces.groupBy("bucket").applyInArrow(lambda t: steps.sort_bucket(t), _REMOVED)
     return texts.groupBy(BLOCK).cogroup(removed.groupBy(BLOCK)).applyInArrow(lambda t, u: steps.cut_repeats(t, u), result)
