@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import contamination, licenses, lines, mixing, simhash, suffixes, toxicity
+from staylens.llm import backoff, contamination, licenses, lines, mixing, rendering, simhash, suffixes, toxicity
 from staylens.sources.tables import read_table
 
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
@@ -114,3 +114,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occurred before."""
     return suffixes.remove_repeats(read_table(spark, data_dir, "documents")).select("doc_id", "repeats.*")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the corpus's own word sequences predict every document."""
+    found = backoff.backoff_scores(read_table(spark, data_dir, "documents"))
+    return found.withColumn("mean_log_score", F.col("log_score") / F.greatest("n_words", F.lit(1)))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return read_table(spark, data_dir, "pages").select("page_id", "url", rendering.visible_text(F.col("html")).alias("text"))
