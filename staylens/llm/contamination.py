@@ -80,7 +80,7 @@ class _Windows:
 
 def _keys(rows: np.ndarray) -> np.ndarray:
     """One fixed-width byte string a row, in the order of the rows' numbers."""
-    raw = rows.view(np.uint8).reshape(len(rows), -1)
+    raw = rows.view(np.uint8).reshape(len(rows), rows.shape[1] * rows.itemsize)
     return np.ascontiguousarray(np.pad(raw, ((0, 0), (0, 1)), constant_values=1)).view(f"S{raw.shape[1] + 1}").ravel()
 
 
@@ -180,7 +180,10 @@ def matched_words(spans: Column) -> Column:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs`` whose text holds no window of the benchmark."""
+    """The rows of ``docs`` whose text holds no window of the benchmark.
+
+    Rows that share an id, null included, stay or go together.
+    """
     affected = benchmark_matches(docs, benchmark, window).where(F.size("spans") > 0).select("doc_id").distinct()
     affected = affected.withColumnRenamed("doc_id", "_affected")
     return docs.join(affected, docs["doc_id"].eqNullSafe(affected["_affected"]), "left_anti")

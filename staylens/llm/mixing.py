@@ -137,9 +137,11 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float =
     ``docs`` has ``doc_id``, ``text`` and ``source``.  The struct holds the
     document's ``size`` in words, its source's ``source_size`` and ``target``,
     and ``copies``.  Null texts have size 0; a null source is a source of its
-    own; repeated ids share a key, so they are taken or left together.
+    own; repeated ids share a key, so they are taken or left together.  Columns
+    that are already named ``mix``, ``_source`` or ``_plan`` are replaced.
     """
     spark = docs.sparkSession
+    docs = docs.drop("mix", "_source", "_plan")
     weight = text_quality(F.col("text"))
     measured = F.struct(
         word_count(F.col("text")).alias("size"), sampling_key(F.col("doc_id"), weight, seed).alias("key")

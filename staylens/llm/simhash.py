@@ -156,7 +156,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
 
 
 def first_of_each(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its component."""
+    """The rows of ``docs`` whose id is the smallest of its component.
+
+    Rows without id stay, and so do all rows that share the smallest id.
+    """
     found = near_duplicates(docs, shingle_words, radius)
     others = found.where("doc_id != component_id").select(F.col("doc_id").alias("_later")).distinct()
-    return docs.join(others, docs["doc_id"] == F.col("_later"), "left_anti")
+    return docs.join(others, docs["doc_id"] == others["_later"], "left_anti")

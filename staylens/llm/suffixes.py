@@ -342,13 +342,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 6 << 2
     Returns all columns of ``docs`` with the remaining ``text`` (characters
     that lost some of their bytes are left out) and a struct ``repeats``: text
     bytes, removed bytes, removed runs and the SHA-256 of the remaining bytes.
-    Null texts stay null and count as empty.
+    Null texts stay null and count as empty.  Columns that are already named
+    ``repeats`` or ``_block`` are replaced.
     """
     if length < 64:
         raise ValueError("length must be at least 64 bytes")
-    blocked, n = in_blocks(docs.drop("repeats"), block_bytes)
+    docs = docs.drop("repeats", BLOCK)
+    blocked, n = in_blocks(docs, block_bytes)
     texts = blocked.withColumn("text", F.col("text").cast("binary"))
-    result = StructType([f for f in docs.drop("repeats").schema.fields] + [StructField("repeats", REPEATS)])
+    result = StructType([*docs.schema.fields, StructField("repeats", REPEATS)])
     steps = _Steps(length, n, to_arrow_schema(result))
     # All three readers take the same columns, so the texts are shuffled once.
     answers = texts.groupBy(BLOCK).applyInArrow(lambda t: steps.ask(t), _ASKED).groupBy("bucket").applyInArrow(lambda t: steps.answer(t), _ASKED)
