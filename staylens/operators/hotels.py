@@ -19,6 +19,7 @@ from staylens.operators.stats import (
     score_summary_columns,
 )
 from staylens.schemas import SUMMARY_COLUMNS
+from staylens.session import shared_dir
 
 
 def hotel_summary(clean: DataFrame) -> DataFrame:
@@ -70,7 +71,9 @@ def hotel_first_reviews(clean: DataFrame) -> DataFrame:
 
 def hotel_listing(clean: DataFrame) -> DataFrame:
     """Hotel names numbered from 1 in the order of their first review."""
-    firsts = hotel_first_reviews(clean)
+    # Numbering reads this short table three times: once is enough for the reviews.
+    shared_dir(clean.sparkSession)
+    firsts = hotel_first_reviews(clean).checkpoint()
     return global_row_number(firsts, "first_review_id").select("position", "name")
 
 

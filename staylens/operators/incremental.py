@@ -21,6 +21,7 @@ from staylens.operators.cleaning import clean_versions, current_reviews
 from staylens.schemas import CLEAN_COLUMNS
 
 STATE_COLUMNS = [*CLEAN_COLUMNS, "kept"]
+SUMMARY_STATE_COLUMNS = ["review_id", "ingested_at", "hotel_address", "score", "kept"]
 
 
 def batch_state(batch_raw: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def batch_state(batch_raw: DataFrame) -> DataFrame:
     return clean_versions(current_reviews(batch_raw)).select(*STATE_COLUMNS)
 
 
-def merge_state(state: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_state(state: DataFrame, updates: DataFrame, columns: list[str] = STATE_COLUMNS) -> DataFrame:
     """Newest version per review_id among the stored and the new rows.
 
     Rows with equal (review_id, ingested_at) are equal, so ties may pick
@@ -36,8 +37,8 @@ def merge_state(state: DataFrame, updates: DataFrame) -> DataFrame:
     """
     newest = Window.partitionBy("review_id").orderBy(F.col("ingested_at").desc())
     return (
-        state.select(*STATE_COLUMNS)
-        .unionByName(updates.select(*STATE_COLUMNS))
+        state.select(*columns)
+        .unionByName(updates.select(*columns))
         .withColumn("_rank", F.row_number().over(newest))
         .where(F.col("_rank") == 1)
         .drop("_rank")
@@ -135,13 +136,3 @@ def summary_from_counts(counts: DataFrame) -> DataFrame:
         skew.alias("skew"),
         F.col("n").alias("number_of_reviews"),
     )
-
-
-def initial_score_counts(state: DataFrame) -> DataFrame:
-    """Score counts of a whole state (used to start from a snapshot)."""
-    return (
-        clean_table(state)
-        .where(F.col("hotel_address").isNotNull())
-        .groupBy("hotel_address", "score")
-        .agg(F.count(F.lit(1)).alias("reviews"))
-    )

@@ -11,10 +11,12 @@ from staylens.functions import (
     parse_integer,
     parse_review_date,
     parse_tags,
+    strip_ascii,
     strip_unicode,
     visit_length,
 )
 from staylens.functions.dates import utc_day
+from staylens.functions.numbers import INTEGER_PATTERN
 from staylens.functions.tags import STAY_MARKER
 from staylens.functions.text import UNICODE_WHITESPACE_CLASS
 from staylens.operators.cleaning import review_text
@@ -37,7 +39,8 @@ def _unreadable(name: str):
     if name in DECIMAL_COLUMNS:
         parsed = parse_decimal(col)
     elif name in INTEGER_COLUMNS:
-        parsed = parse_integer(col)
+        # Any whole number is readable, whatever type it fits.
+        return ~strip_ascii(col).rlike(INTEGER_PATTERN)
     elif name in DATE_COLUMNS:
         parsed = parse_review_date(col)
     else:

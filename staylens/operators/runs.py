@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import small_side
 
 PREDICTION_COLUMNS = ["run_id", "review_id", "label", "prediction", "scored_at"]
 
@@ -31,7 +30,7 @@ def _seconds(start: Column, end: Column) -> Column:
 def model_run_overview(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every run with its settings, outcome, duration and prediction rows."""
     counts = distinct_predictions(predictions).groupBy("run_id").agg(F.count(F.lit(1)).alias("prediction_rows"))
-    return small_side(runs).join(counts, "run_id", "left").select(
+    return runs.join(counts, "run_id", "left").select(
         "run_id",
         "model_family",
         "task",
@@ -44,7 +43,7 @@ def model_run_overview(runs: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def _sentiment_predictions(runs: DataFrame, predictions: DataFrame) -> DataFrame:
-    sentiment_runs = small_side(runs_of_task(runs, "sentiment").select("run_id"))
+    sentiment_runs = runs_of_task(runs, "sentiment").select("run_id")
     return distinct_predictions(predictions).join(sentiment_runs, "run_id", "left_semi")
 
 
@@ -55,7 +54,7 @@ def run_accuracy(runs: DataFrame, predictions: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
     )
-    return per_run.join(small_side(runs.select("run_id", "model_family", "eval_subset")), "run_id").select(
+    return per_run.join(runs.select("run_id", "model_family", "eval_subset"), "run_id").select(
         "run_id",
         "model_family",
         "eval_subset",
@@ -107,7 +106,7 @@ def compare_classifiers(runs: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def regression_run_metrics(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     """Rows, RMSE and R squared (1 - SSE/SST) of every rating run with rows."""
-    rating_runs = small_side(runs_of_task(runs, "rating").select("run_id", "eval_subset"))
+    rating_runs = runs_of_task(runs, "rating").select("run_id", "eval_subset")
     error = F.col("label") - F.col("prediction")
     per_run = (
         distinct_predictions(predictions)
@@ -136,7 +135,7 @@ def accuracy_by_city(runs: DataFrame, predictions: DataFrame, current_clean: Dat
     (adaptive execution splits a skewed join partition if one appears).
     """
     preds = distinct_predictions(predictions)
-    sentiment_runs = small_side(runs_of_task(runs, "sentiment").select("run_id"))
+    sentiment_runs = runs_of_task(runs, "sentiment").select("run_id")
     matched = preds.join(sentiment_runs, "run_id", "left_semi").join(
         current_clean.select("review_id", "city"), "review_id"
     )
@@ -155,7 +154,7 @@ def accuracy_by_city(runs: DataFrame, predictions: DataFrame, current_clean: Dat
 
 def misclassified_reviews(runs: DataFrame, predictions: DataFrame, current_clean: DataFrame) -> DataFrame:
     """Wrong predictions of sentiment test runs, with the review's score and text."""
-    test_runs = small_side(
+    test_runs = (
         runs.where((F.col("task") == "sentiment") & (F.col("eval_subset") == "test")).select("run_id")
     )
     wrong = (

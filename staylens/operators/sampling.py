@@ -73,20 +73,18 @@ def balance(rows: DataFrame, majority: Column, order_col: str = "review_id") ->
 
     ``order_col`` must be unique.  With no minority rows the result is empty.
     """
-    flagged = rows.withColumn("_majority", majority)
-    flagged.persist()
+    # Ids and sides decide where to cut; the texts are not touched for it.
+    sides = rows.select(order_col, majority.alias("_majority")).persist()
     try:
-        counts = flagged.groupBy("_majority").agg(F.count(F.lit(1)).alias("n")).collect()
+        counts = sides.groupBy("_majority").agg(F.count(F.lit(1)).alias("n")).collect()
         sizes = {r["_majority"]: r["n"] for r in counts}
         minority, majority_rows = sizes.get(False, 0), sizes.get(True, 0)
         if majority_rows <= minority:
-            keep = F.lit(True)
-        else:
-            cutoff = nth_smallest(flagged.where(F.col("_majority")), order_col, minority)
-            keep = ~F.col("_majority") | (F.col(order_col) <= F.lit(cutoff)) if cutoff is not None else ~F.col("_majority")
+            return rows
+        cutoff = nth_smallest(sides.where(F.col("_majority")), order_col, minority)
     finally:
-        flagged.unpersist()
-    return flagged.where(keep).drop("_majority")
+        sides.unpersist()
+    return rows.where(~majority if cutoff is None else ~majority | (F.col(order_col) <= F.lit(cutoff)))
 
 
 def balanced_sentiment_set(labeled: DataFrame) -> DataFrame:

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 NUM_FEATURES = 30_000
 
-_SPARSE = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
 
 def spread(df: DataFrame) -> DataFrame:
     """Hash-partition rows by review_id so text work runs on every core.
@@ -44,8 +42,8 @@ def hashed(rows: DataFrame, num_features: int = NUM_FEATURES, words: str = "word
 
 def sparse_entries(vector_col: str):
     """Array of (index, value) structs of a sparse vector column."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _SPARSE)
-    return F.arrays_zip(parsed["v"]["indices"].alias("bucket"), parsed["v"]["values"].alias("value"))
+    vector = F.unwrap_udt(F.col(vector_col))
+    return F.arrays_zip(vector["indices"].alias("bucket"), vector["values"].alias("value"))
 
 
 def tokens(clean: DataFrame) -> DataFrame:

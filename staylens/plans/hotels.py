@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import cleaning, hotels
 from staylens.plans import sql_text
-from staylens.schemas import DIRECTORY_SCHEMA, REPORT_SCHEMA
-from staylens.session import job_dir
-from staylens.sources.csv_io import read_csv, write_csv
-from staylens.sources.tables import read_raw_reviews
+from staylens.session import data_key, job_dir
+from staylens.sources.csv_io import write_csv
+from staylens.sources.tables import read_raw_reviews, write_parquet
 
 
 def _current_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,34 +47,26 @@ def hotel_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotels.hotel_listing(_current_clean(spark, data_dir))
 
 
-def write_directory(clean: DataFrame, path: str) -> None:
-    """Write the hotel directory as a header CSV folder, replacing any
-    earlier one: name, address, city, latitude, longitude in that order."""
-    write_csv(hotels.hotel_directory(clean), path, [f.name for f in DIRECTORY_SCHEMA.fields])
-
-
-def read_directory(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, DIRECTORY_SCHEMA)
-
-
 def build_hotel_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole directory job; returns the directory table as written."""
-    path = job_dir(spark, "hotel_directory", "csv")
-    write_directory(_current_clean(spark, data_dir), path)
-    return read_directory(spark, path)
+    """Whole directory job: write the directory as a table and as a CSV
+    export, and return the table (CSV cannot tell an empty name from none)."""
+    path = job_dir(spark, "hotel_directory", data_key(data_dir), "table")
+    write_parquet(hotels.hotel_directory(_current_clean(spark, data_dir)), path)
+    directory = spark.read.parquet(path)
+    write_csv(directory, job_dir(spark, "hotel_directory", data_key(data_dir), "csv"), directory.columns)
+    return directory
 
 
 def build_hotel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole report job: write the directory, read it back, join it to the
-    summary on address and write the report (address first, missing values
-    as empty fields).  Returns the report as written."""
-    clean = _current_clean(spark, data_dir)
-    directory_path = job_dir(spark, "hotel_report", "directory")
-    report_path = job_dir(spark, "hotel_report", "report")
-    write_directory(clean, directory_path)
-    report = hotels.hotel_report(hotels.hotel_summary(clean), read_directory(spark, directory_path))
-    write_csv(report, report_path)
-    return read_csv(spark, report_path, REPORT_SCHEMA)
+    """Whole report job: build the directory, join it to the summary on
+    address and write the report as a table and as a CSV export (address
+    first, missing values as empty fields).  Returns the table."""
+    path = job_dir(spark, "hotel_report", data_key(data_dir), "table")
+    summary = hotels.hotel_summary(_current_clean(spark, data_dir))
+    write_parquet(hotels.hotel_report(summary, build_hotel_directory(spark, data_dir)), path)
+    report = spark.read.parquet(path)
+    write_csv(report, job_dir(spark, "hotel_report", data_key(data_dir), "csv"))
+    return report
 
 
 def top_rated_hotels(spark: SparkSession, data_dir: str) -> DataFrame:

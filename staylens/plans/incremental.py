@@ -32,7 +32,7 @@ from staylens.operators import incremental
 from staylens.plans import hotels as hotels_plan
 from staylens.plans import sql_text as reviews_sql
 from staylens.schemas import CLEAN_SCHEMA, SUMMARY_COLUMNS
-from staylens.session import fresh_dir, path_exists
+from staylens.session import fresh_dir, path_exists, remove_own
 from staylens.sources.tables import read_raw_reviews, write_parquet
 
 PROGRESS_SCHEMA = T.StructType(
@@ -44,6 +44,8 @@ PROGRESS_SCHEMA = T.StructType(
     ]
 )
 STATE_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("kept", T.BooleanType(), False)])
+# The summary needs five columns of a review, not its text.
+SUMMARY_STATE_SCHEMA = T.StructType([f for f in STATE_SCHEMA.fields if f.name in incremental.SUMMARY_STATE_COLUMNS])
 COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("hotel_address", T.StringType(), True),
@@ -71,6 +73,7 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[str] = []
 
     @property
     def progress_dir(self) -> str:
@@ -103,9 +106,15 @@ class BatchStore:
         for name, df in tables.items():
             write_parquet(df, f"{snapshot}/{name}")
         record = self.spark.createDataFrame([(version, snapshot, through, batch_id)], PROGRESS_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").option("timestampFormat", TIMESTAMP_FORMAT).json(
+        # A stop while this record was written leaves its folder without a record: write it again.
+        record.coalesce(1).write.mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT).json(
             f"{self.progress_dir}/{version:08d}"
         )
+        # The newest two stay, as a reader may still hold the one before.
+        self._written.append(snapshot)
+        for old in self._written[:-2]:
+            remove_own(self.spark, old)
+        self._written = self._written[-2:]
         return Row(version=version, snapshot=snapshot, through=through, batch_id=batch_id)
 
 
@@ -154,10 +163,11 @@ def apply_summary_batch(store: BatchStore, commit, batch_raw: DataFrame, **progr
     and only the addresses with changed counts are recomputed and replaced
     in the summary.
     """
-    state = store.table(commit, "state", STATE_SCHEMA)
+    state = store.table(commit, "state", SUMMARY_STATE_SCHEMA)
     counts = store.table(commit, "score_counts", COUNTS_SCHEMA)
     summary = store.table(commit, "summary", SUMMARY_SCHEMA)
-    updates = incremental.batch_state(batch_raw).persist()
+    columns = incremental.SUMMARY_STATE_COLUMNS
+    updates = incremental.batch_state(batch_raw).select(*columns).persist()
     deltas = None
     try:
         changes = incremental.changed_reviews(state, updates)
@@ -169,7 +179,7 @@ def apply_summary_batch(store: BatchStore, commit, batch_raw: DataFrame, **progr
         return store.commit(
             commit,
             {
-                "state": incremental.merge_state(state, updates),
+                "state": incremental.merge_state(state, updates, columns),
                 "score_counts": new_counts,
                 "summary": new_summary.select(*SUMMARY_COLUMNS),
             },

@@ -9,14 +9,13 @@ and evaluation of the run read the same rows.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import seeded_percent
 from staylens.operators import cleaning, metrics, models, sampling
-from staylens.session import fresh_dir, job_dir
+from staylens.session import data_key, fresh_dir, job_dir, remove_own
 from staylens.sources.models import load_model, save_model
 from staylens.sources.tables import read_raw_reviews, write_parquet
 
@@ -24,12 +23,6 @@ VALIDATION_SEED = 54321
 VALIDATION_PERCENT = 20
 
 
-def data_key(data_dir: str) -> str:
-    """Short stable key of a data folder, so artifacts of different inputs
-    never overwrite each other."""
-    return hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-
-
 def svm_model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the SVM sentiment model trained on ``data_dir`` is saved."""
     return job_dir(spark, "sentiment_svm", data_key(data_dir), "model")
@@ -55,21 +48,25 @@ NETWORK_ROWS_PER_PARTITION = 2_500
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` in data-sized partitions and read it back."""
-    spark = df.sparkSession
-    tmp = df.persist()
-    rows = tmp.count()
-    parts = max(1, -(-rows // TRAINING_ROWS_PER_PARTITION))
-    write_parquet(tmp.repartition(parts, "review_id"), path)
-    tmp.unpersist()
-    return spark.read.parquet(path)
+    parts = max(1, -(-df.count() // TRAINING_ROWS_PER_PARTITION))
+    write_parquet(df.repartition(parts, "review_id"), path)
+    return df.sparkSession.read.parquet(path)
 
 
-def sentiment_split_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balanced sentiment rows with their 'train'/'test' split, written to a
-    fresh table of this run and read back."""
+def _finished(report: DataFrame, training_path: str) -> DataFrame:
+    """The few rows of ``report``; the training table is no longer needed."""
+    spark = report.sparkSession
+    rows = spark.createDataFrame(report.collect(), report.schema)
+    remove_own(spark, training_path)
+    return rows
+
+
+def sentiment_split_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Balanced sentiment rows with their 'train'/'test' split, written to
+    ``path`` or a fresh table of this run and read back."""
     labeled = sampling.labeled_sentiment_text(_current_clean(spark, data_dir))
     rows = sampling.balanced_sentiment_set(labeled).withColumn("split", sampling.split_column())
-    return _materialize(rows, fresh_dir(spark, "sentiment_split"))
+    return _materialize(rows, path or fresh_dir(spark, "sentiment_split"))
 
 
 def _parts(table: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,13 +94,14 @@ def train_and_test(
     optionally save the fitted pipeline, and report the test confusion
     matrix and accuracy.  ``rows_per_partition`` re-spreads the training
     rows for predictors that are expensive per row."""
-    train, test = _parts(sentiment_split_table(spark, data_dir))
+    path = fresh_dir(spark, "sentiment_split")
+    train, test = _parts(sentiment_split_table(spark, data_dir, path))
     if rows_per_partition is not None:
         train = _spread_rows(train, rows_per_partition)
     model = models.fit_text_model(train, predictor, num_features)
     if save_to is not None:
         save_model(model, save_to)
-    return metrics.confusion_report(models.score(model, test), "test")
+    return _finished(metrics.confusion_report(models.score(model, test), "test"), path)
 
 
 def train_sentiment_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +131,10 @@ def train_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the score regression on all balanced score rows (no hold-out) and
     report in-sample RMSE and R squared."""
     rows = sampling.balanced_score_set(sampling.labeled_score_text(_current_clean(spark, data_dir)))
-    train = _materialize(rows, fresh_dir(spark, "rating_train"))
+    path = fresh_dir(spark, "rating_train")
+    train = _materialize(rows, path)
     model = models.fit_text_model(train, models.linear_regression())
-    return metrics.regression_report(models.score(model, train), "train")
+    return _finished(metrics.regression_report(models.score(model, train), "train"), path)
 
 
 def evaluate_saved_svm(spark: SparkSession, data_dir: str) -> DataFrame:

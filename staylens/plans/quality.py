@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators import cleaning, quality
 from staylens.plans import sql_text
 from staylens.schemas import RAW_TEXT_COLUMNS
-from staylens.session import job_dir
+from staylens.session import data_key, job_dir
 from staylens.sources.tables import read_raw_reviews, write_parquet
 
 
@@ -30,7 +30,7 @@ def ingest_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine table of kept current reviews with unreadable
     values (replacing any earlier one) and return it as written."""
-    path = job_dir(spark, "quarantine_invalid_reviews", "table")
+    path = job_dir(spark, "quarantine_invalid_reviews", data_key(data_dir), "table")
     current = cleaning.current_reviews(read_raw_reviews(spark, data_dir))
     write_parquet(quality.quarantine_invalid_reviews(current), path)
     return spark.read.parquet(path)

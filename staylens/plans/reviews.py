@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators import cleaning
 from staylens.plans import sql_text
 from staylens.schemas import CLEAN_COLUMNS, CLEAN_EXPORT_COLUMNS, CLEAN_SCHEMA
-from staylens.session import job_dir
+from staylens.session import data_key, job_dir
 from staylens.sources.csv_io import read_csv, write_csv
 from staylens.sources.tables import read_raw_reviews, write_parquet
 
@@ -43,8 +43,8 @@ def convert_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the clean table as written.
     """
-    table = job_dir(spark, "clean_reviews", "table")
-    export = job_dir(spark, "clean_reviews", "csv")
+    table = job_dir(spark, "clean_reviews", data_key(data_dir), "table")
+    export = job_dir(spark, "clean_reviews", data_key(data_dir), "csv")
     clean_raw_export(read_raw_reviews(spark, data_dir), table, export)
     return spark.read.parquet(table).select(*CLEAN_COLUMNS)
 
@@ -87,7 +87,7 @@ def clean_reviews_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
     types, equal the clean rows, text included.
     """
     clean = cleaning.clean_reviews(read_raw_reviews(spark, data_dir))
-    path = job_dir(spark, "clean_reviews_csv_roundtrip", "csv")
+    path = job_dir(spark, "clean_reviews_csv_roundtrip", data_key(data_dir), "csv")
     write_csv(clean, path, CLEAN_EXPORT_COLUMNS + ["review_id", "ingested_at"])
     return read_csv(spark, path, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -56,12 +56,26 @@ def local_path(path: str) -> str | None:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark uses for ``path``, and the path in it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system of the session."""
-    local = local_path(path)
-    if local is not None and not path.startswith("file:"):
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists where Spark reads and writes it."""
+    fs, jpath = _file_system(spark, path)
     return bool(fs.exists(jpath))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made with :func:`fresh_dir`, or below
+    its own store, in this run."""
+    fs, jpath = _file_system(spark, path)
+    fs.delete(jpath, True)
+
+
+def data_key(data_dir: str) -> str:
+    """Short stable key of a data folder, so outputs for different inputs
+    never overwrite each other."""
+    return hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]

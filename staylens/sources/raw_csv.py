@@ -58,7 +58,7 @@ def with_file_order_ids(tagged: DataFrame, first_id: int = 1) -> DataFrame:
     offset_table = spark.createDataFrame(offsets, "_file string, _block long, _offset long")
     within = Window.partitionBy("_file", "_block").orderBy("_seq")
     return (
-        tagged.join(F.broadcast(offset_table), ["_file", "_block"])
+        tagged.join(offset_table, ["_file", "_block"])
         .withColumn("review_id", (F.col("_offset") + F.row_number().over(within)).cast("long"))
         .drop("_file", "_block", "_seq", "_offset")
     )

@@ -3,12 +3,10 @@
 * Cleaning is stateless and appends to a Parquet file sink, whose commit log
   makes the output exactly-once across restarts.
 * The hotel summary and the daily counts are kept by ``foreachBatch`` in a
-  :class:`~staylens.plans.incremental.BatchStore`: a micro-batch is applied
-  once, its id recorded with the new table versions, and a batch replayed
-  after a restart is skipped.
-* Scoring loads the saved pipeline once per query, drops repeated
-  deliveries with state bounded by a watermark on arrival time, and appends
-  to a Parquet file sink.
+  :class:`~staylens.plans.incremental.BatchStore`; applying a micro-batch
+  again after a restart leaves the same tables.
+* Scoring loads the saved pipeline once per query and leaves out deliveries
+  that the predictions table already has, however late they arrive.
 
 Every job takes the source folder, output folders and a checkpoint folder
 as arguments, runs until the source is drained (``availableNow``) and
@@ -27,9 +25,9 @@ from staylens.functions.dates import utc_midnight_micros
 from staylens.operators import cleaning
 from staylens.plans import incremental, sql_text
 from staylens.schemas import CLEAN_COLUMNS, RAW_SCHEMA
+from staylens.session import path_exists
 
 LATE_AFTER_DAYS = 45
-DEDUP_WATERMARK = "1 day"
 
 SEEN_SCHEMA = T.StructType(
     [
@@ -48,6 +46,16 @@ DAILY_SCHEMA = T.StructType(
     ]
 )
 
+PREDICTION_SCHEMA = T.StructType(
+    [
+        T.StructField("review_id", T.LongType(), False),
+        T.StructField("ingested_at", T.TimestampType(), False),
+        T.StructField("label", T.DoubleType(), True),
+        T.StructField("prediction", T.DoubleType(), True),
+        T.StructField("arrival_day", T.DateType(), True),
+    ]
+)
+
 
 def read_raw_stream(
     spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1, glob: str | None = None
@@ -72,17 +80,15 @@ def stream_clean_reviews(spark: SparkSession, source: DataFrame, table_path: str
     return spark.read.parquet(table_path).select(*CLEAN_COLUMNS)
 
 
-def _exactly_once(store: incremental.BatchStore, step):
-    """Wrap a per-batch step so a micro-batch replayed after a restart is
-    applied at most once.  The commit log is read once when the query
-    starts; each step returns the commit it wrote."""
+def _applied(store: incremental.BatchStore, step):
+    """Apply ``step`` to every micro-batch.  A batch that is replayed after a
+    restart, or seen again under a new checkpoint, changes nothing, because
+    the newest version of a review wins.  The commit log is read once when
+    the query starts; each step returns the commit it wrote."""
     last = {"commit": store.last_commit()}
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        commit = last["commit"]
-        if commit is not None and commit["batch_id"] is not None and batch_id <= commit["batch_id"]:
-            return
-        last["commit"] = step(store, commit, batch, batch_id)
+        last["commit"] = step(store, last["commit"], batch, batch_id)
 
     return run
 
@@ -95,7 +101,7 @@ def stream_hotel_summary(spark: SparkSession, source: DataFrame, store_root: str
     def step(store, commit, batch, batch_id):
         return incremental.apply_summary_batch(store, commit, batch, batch_id=batch_id)
 
-    _run(source.writeStream.foreachBatch(_exactly_once(store, step)), checkpoint)
+    _run(source.writeStream.foreachBatch(_applied(store, step)), checkpoint)
     return store.table(store.last_commit(), "summary", incremental.SUMMARY_SCHEMA)
 
 
@@ -153,27 +159,44 @@ def stream_daily_review_counts(
         finally:
             fresh.unpersist()
 
-    _run(source.writeStream.foreachBatch(_exactly_once(store, step)), checkpoint)
+    _run(source.writeStream.foreachBatch(_applied(store, step)), checkpoint)
     return store.table(store.last_commit(), "counts", DAILY_SCHEMA)
 
 
 def stream_score_reviews(
-    spark: SparkSession,
-    source: DataFrame,
-    model: PipelineModel,
-    table_path: str,
-    checkpoint: str,
-    watermark: str = DEDUP_WATERMARK,
+    spark: SparkSession, source: DataFrame, model: PipelineModel, table_path: str, checkpoint: str
 ) -> DataFrame:
     """Clean arriving rows, score kept rows with ``model`` and append one
-    row per distinct (review_id, ingested_at) to the predictions table."""
-    kept = cleaning.clean_reviews(source).select(
-        "review_id", "ingested_at", F.col("sentiment").cast("double").alias("label"), "review_text"
-    )
-    unique = kept.withWatermark("ingested_at", watermark).dropDuplicates(["review_id", "ingested_at"])
-    scored = model.transform(unique).select("review_id", "ingested_at", "label", "prediction")
-    _run(scored.writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint)
-    return spark.read.parquet(table_path).select("review_id", "ingested_at", "label", "prediction")
+    row per distinct (review_id, ingested_at) to the predictions table.
+
+    The table is partitioned by arrival day, so a micro-batch is compared
+    with the stored rows of its own days only.
+    """
+    keys = ["arrival_day", "review_id", "ingested_at"]
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        rows = cleaning.clean_reviews(batch).select(
+            F.to_date("ingested_at").alias("arrival_day"),
+            "review_id",
+            "ingested_at",
+            F.col("sentiment").cast("double").alias("label"),
+            "review_text",
+        )
+        rows = rows.dropDuplicates(keys)
+        stored = _predictions(spark, table_path)
+        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+        rows = rows.join(stored.where(F.col("arrival_day").isin(days)).select(*keys), keys, "left_anti")
+        scored = model.transform(rows).select(*PREDICTION_SCHEMA.names)
+        scored.write.mode("append").partitionBy("arrival_day").parquet(table_path)
+
+    _run(source.writeStream.foreachBatch(score), checkpoint)
+    return _predictions(spark, table_path).select("review_id", "ingested_at", "label", "prediction")
+
+
+def _predictions(spark: SparkSession, table_path: str) -> DataFrame:
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(table_path)
 
 
 # The final daily counts over the whole export, in DuckDB SQL.
