@@ -46,14 +46,14 @@ TRAINING_ROWS_PER_PARTITION = 50_000
 NETWORK_ROWS_PER_PARTITION = 2_500
 
 
-def _materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` in data-sized partitions and read it back."""
     parts = max(1, -(-df.count() // TRAINING_ROWS_PER_PARTITION))
     write_parquet(df.repartition(parts, "review_id"), path)
     return df.sparkSession.read.parquet(path)
 
 
-def _finished(report: DataFrame, training_path: str) -> DataFrame:
+def finished(report: DataFrame, training_path: str) -> DataFrame:
     """The few rows of ``report``; the training table is no longer needed."""
     spark = report.sparkSession
     rows = spark.createDataFrame(report.collect(), report.schema)
@@ -66,10 +66,10 @@ def sentiment_split_table(spark: SparkSession, data_dir: str, path: str | None =
     ``path`` or a fresh table of this run and read back."""
     labeled = sampling.labeled_sentiment_text(_current_clean(spark, data_dir))
     rows = sampling.balanced_sentiment_set(labeled).withColumn("split", sampling.split_column())
-    return _materialize(rows, path or fresh_dir(spark, "sentiment_split"))
+    return materialize(rows, path or fresh_dir(spark, "sentiment_split"))
 
 
-def _parts(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_parts(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     cols = ["review_id", "label", "review_text"]
     return (
         table.where(F.col("split") == "train").select(*cols),
@@ -95,13 +95,13 @@ def train_and_test(
     matrix and accuracy.  ``rows_per_partition`` re-spreads the training
     rows for predictors that are expensive per row."""
     path = fresh_dir(spark, "sentiment_split")
-    train, test = _parts(sentiment_split_table(spark, data_dir, path))
+    train, test = split_parts(sentiment_split_table(spark, data_dir, path))
     if rows_per_partition is not None:
         train = _spread_rows(train, rows_per_partition)
     model = models.fit_text_model(train, predictor, num_features)
     if save_to is not None:
         save_model(model, save_to)
-    return _finished(metrics.confusion_report(models.score(model, test), "test"), path)
+    return finished(metrics.confusion_report(models.score(model, test), "test"), path)
 
 
 def train_sentiment_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +132,9 @@ def train_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     report in-sample RMSE and R squared."""
     rows = sampling.balanced_score_set(sampling.labeled_score_text(_current_clean(spark, data_dir)))
     path = fresh_dir(spark, "rating_train")
-    train = _materialize(rows, path)
+    train = materialize(rows, path)
     model = models.fit_text_model(train, models.linear_regression())
-    return _finished(metrics.regression_report(models.score(model, train), "train"), path)
+    return finished(metrics.regression_report(models.score(model, train), "train"), path)
 
 
 def evaluate_saved_svm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def sentiment_model_selection(spark: SparkSession, data_dir: str, parallelism: i
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    train, test = _parts(sentiment_split_table(spark, data_dir))
+    train, test = split_parts(sentiment_split_table(spark, data_dir))
     is_validation = seeded_percent(VALIDATION_SEED, F.col("review_id")) < F.lit(VALIDATION_PERCENT)
     fit_rows, validation = train.where(~is_validation), train.where(is_validation)
     candidates = _candidates()
