@@ -48,7 +48,7 @@ def test_sentiment_job_reports_test_metrics(spark, sf001, job):
 
 def test_idf_is_fitted_on_training_rows_only(spark, tiny):
     table = models.sentiment_split_table(spark, tiny)
-    train, _ = models._parts(table)
+    train, _ = models.split_parts(table)
     model = model_ops.fit_text_model(train, model_ops.naive_bayes())
     idf = model.stages[2]
     assert idf.numDocs == train.count()
