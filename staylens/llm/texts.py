@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -36,14 +36,10 @@ def per_text(result: DataType, function: Callable[[], Callable[[bytes | None], A
     """
     arrow_type = to_arrow_type(result)
 
-    def batches(parts):
+    def batches(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         value_of = function()
         for part in parts:
             yield pa.array((value_of(text.as_py()) for text in part), arrow_type)
 
-    # Without annotations the UDF type must be named; see pyspark.sql.functions.arrow_udf.
-    from collections.abc import Iterator
-
-    batches.__annotations__ = {"parts": Iterator[pa.Array], "return": Iterator[pa.Array]}
     udf = F.arrow_udf(batches, result)
     return lambda text: udf(text.cast("binary"))
