@@ -9,7 +9,6 @@ from staylens.functions.text import (
     merge_review_text,
     strip_ascii,
     strip_unicode,
-    word_count,
 )
 from staylens.functions.numbers import parse_decimal, parse_integer
 from staylens.functions.tags import (

@@ -56,11 +56,3 @@ def merge_review_text(
         blank_placeholder(positive, positive_placeholder),
         blank_placeholder(negative, negative_placeholder),
     )
-
-
-def word_count(col: Column) -> Column:
-    """Number of maximal runs of non-white-space characters (Unicode rules)."""
-    runs = F.regexp_extract_all(
-        F.coalesce(col, F.lit("")), F.lit("[^" + UNICODE_WHITESPACE_CLASS[1:] + "+"), F.lit(0)
-    )
-    return F.size(runs)

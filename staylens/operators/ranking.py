@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 # Rows one bucket may hold before the input is split into more buckets.
 ROWS_PER_BUCKET = 2_000_000
-# Upper bound of buckets, which bounds what the driver holds.
-MAX_BUCKETS = 20_000
 
 
 def _with_bucket(df: DataFrame, order_col: str, splits: list[float]) -> DataFrame:
@@ -42,7 +40,7 @@ def _with_bucket(df: DataFrame, order_col: str, splits: list[float]) -> DataFram
 
 
 def _splits(df: DataFrame, order_col: str, rows: int) -> list[float]:
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(rows / ROWS_PER_BUCKET)))
+    buckets = max(1, math.ceil(rows / ROWS_PER_BUCKET))
     if buckets == 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
@@ -63,14 +61,19 @@ def global_row_number(df: DataFrame, order_col: str, out: str = "position") -> D
     counts = sorted(
         (r["_bucket"], r["n"]) for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    offsets, running = {}, 0
+    offsets, running = [], 0
     for bucket, n in counts:
-        offsets[bucket] = running
+        offsets.append((bucket, running))
         running += n
-    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o))]) if offsets else None
+    bucket_type = bucketed.schema["_bucket"].dataType.simpleString()
+    before = df.sparkSession.createDataFrame(offsets, f"_bucket {bucket_type}, _before long")
     local = Window.partitionBy("_bucket").orderBy(order_col)
-    offset = F.element_at(offset_map, F.col("_bucket")) if offset_map is not None else F.lit(0)
-    return bucketed.withColumn(out, (offset + F.row_number().over(local)).cast("long")).drop("_bucket")
+    return (
+        bucketed.withColumn("_rank", F.row_number().over(local))
+        .join(before, "_bucket")
+        .withColumn(out, (F.col("_before") + F.col("_rank")).cast("long"))
+        .drop("_bucket", "_before", "_rank")
+    )
 
 
 def nth_smallest(df: DataFrame, order_col: str, n: int) -> float | int | None:

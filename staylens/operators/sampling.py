@@ -53,20 +53,6 @@ def class_counts(clean: DataFrame, rating_threshold: float = RATING_THRESHOLD) -
     return wide.select(F.explode(sides).alias("s")).select("s.task", "s.side", "s.n")
 
 
-def split_by_class(labeled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(positive rows, negative rows): label 1 and label 0."""
-    return labeled.where(F.col("label") == F.lit(1.0)), labeled.where(F.col("label") == F.lit(0.0))
-
-
-def split_by_score(labeled_scores: DataFrame, threshold: float = RATING_THRESHOLD) -> tuple[DataFrame, DataFrame]:
-    """(high rows, low rows): score above ``threshold`` and at or below it.
-    This is not the sentiment threshold: a 5.5 is negative but high."""
-    return (
-        labeled_scores.where(F.col("label") > F.lit(threshold)),
-        labeled_scores.where(F.col("label") <= F.lit(threshold)),
-    )
-
-
 def balance(rows: DataFrame, majority: Column, order_col: str = "review_id") -> DataFrame:
     """All rows where ``majority`` is false, plus as many rows where it is
     true, taken in ``order_col`` order (all of them if there are fewer).

@@ -59,11 +59,6 @@ def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.current_reviews(read_raw_reviews(spark, data_dir))
 
 
-def current_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows of the latest version of every review."""
-    return cleaning.current_clean_reviews(read_raw_reviews(spark, data_dir))
-
-
 def review_tag_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.review_tag_attributes(read_raw_reviews(spark, data_dir))
 
