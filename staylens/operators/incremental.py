@@ -4,6 +4,8 @@ The review state holds one row per review_id: its latest version's
 ``ingested_at``, clean columns and ``kept`` flag.  Merging a batch keeps,
 for every review_id, the version with the greatest ``ingested_at``, so
 re-applying a batch or applying batches out of order leaves the same state.
+It is kept in parts by ranges of review_id, and a batch needs only those that
+hold its reviews.
 
 The hotel summary is maintained from a score-count table, one row per
 (hotel_address, score) with the number of current reviews holding it.  A
@@ -14,7 +16,7 @@ ever subtracted, and only addresses whose counts changed are recomputed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.cleaning import clean_versions, current_reviews
@@ -23,22 +25,44 @@ from staylens.schemas import CLEAN_COLUMNS
 STATE_COLUMNS = [*CLEAN_COLUMNS, "kept"]
 SUMMARY_STATE_COLUMNS = ["review_id", "ingested_at", "hotel_address", "score", "kept"]
 
+PART = "part"
+REVIEWS_PER_PART = 500_000
+MOST_PARTS = 4096
+
+
+def review_part(reviews_per_part: int = REVIEWS_PER_PART) -> Column:
+    """The part of the state that holds a review.
+
+    Neighbouring ids share a part, so new reviews touch the last ones only.
+    Ranges beyond ``MOST_PARTS`` start over at part 0: ids may be sparse, and
+    the list of parts stays short.
+    """
+    return F.pmod(F.floor(F.col("review_id") / reviews_per_part), F.lit(MOST_PARTS)).cast("int")
+
 
 def batch_state(batch_raw: DataFrame) -> DataFrame:
     """The latest version within a batch of every review, as state rows."""
     return clean_versions(current_reviews(batch_raw)).select(*STATE_COLUMNS)
 
 
-def merge_state(state: DataFrame, updates: DataFrame, columns: list[str] = STATE_COLUMNS) -> DataFrame:
-    """Newest version per review_id among the stored and the new rows.
+def merge_state(
+    state: DataFrame,
+    updates: DataFrame,
+    columns: list[str] = STATE_COLUMNS,
+    reviews_per_part: int = REVIEWS_PER_PART,
+) -> DataFrame:
+    """Newest version per review_id among the stored and the new rows, with
+    the ``part`` of each.
 
     Rows with equal (review_id, ingested_at) are equal, so ties may pick
-    either.  One shuffle by review_id of both inputs.
+    either.  One shuffle of both inputs by part, which also serves the write.
     """
-    newest = Window.partitionBy("review_id").orderBy(F.col("ingested_at").desc())
+    newest = Window.partitionBy(PART, "review_id").orderBy(F.col("ingested_at").desc())
     return (
         state.select(*columns)
         .unionByName(updates.select(*columns))
+        .withColumn(PART, review_part(reviews_per_part))
+        .repartition(PART)
         .withColumn("_rank", F.row_number().over(newest))
         .where(F.col("_rank") == 1)
         .drop("_rank")

@@ -3,20 +3,18 @@ export batches arrive.
 
 Each store lives in one folder of the shared file system:
 
-* ``snapshots/<version>-<id>/<table>`` - immutable table versions; a
-  batch writes new versions into a new folder and never touches old ones.
+* ``snapshots/<version>-<id>/<table>`` - what one batch wrote.  Small tables
+  are written whole.  The large ones, which hold a row per review, are split
+  into parts (``<table>/part=<n>``); a batch writes only the parts it changes
+  and ``<table>_parts`` lists the snapshot that holds each part.
 * ``progress/<version>`` - the commit log.  A batch counts as applied once
-  its progress record (the snapshot folder and the upper ``ingested_at``
-  bound it covers) is written.  A stop before that leaves an unreferenced
-  folder and the batch is simply applied again on restart.
+  its progress record (the snapshot and the upper ``ingested_at`` bound it
+  covers) is written.  A stop before that leaves an unreferenced snapshot
+  and the batch is simply applied again on restart.
 
 Batches are taken by ``ingested_at`` ranges.  A batch whose range ends at
 or before the recorded bound is skipped, and applying a batch twice leaves
 the same tables because the newest version of a review always wins.
-
-Without a table format that supports MERGE, each batch rewrites the review
-state; the summary update itself only touches the addresses whose score
-counts changed.
 """
 
 from __future__ import annotations
@@ -43,6 +41,7 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType(), True),
     ]
 )
+PARTS_SCHEMA = f"{incremental.PART} int, snapshot string"
 STATE_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("kept", T.BooleanType(), False)])
 # The summary needs five columns of a review, not its text.
 SUMMARY_STATE_SCHEMA = T.StructType([f for f in STATE_SCHEMA.fields if f.name in incremental.SUMMARY_STATE_COLUMNS])
@@ -73,7 +72,9 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: list[str] = []
+        # (snapshot, folder in it) that this object wrote, and that the newest version uses.
+        self._written: set[tuple[str, str]] = set()
+        self._in_use: set[tuple[str, str]] = set()
 
     @property
     def progress_dir(self) -> str:
@@ -92,31 +93,80 @@ class BatchStore:
         return log.orderBy(F.col("version").desc()).limit(1).first()
 
     def table(self, commit, name: str, schema: T.StructType) -> DataFrame:
+        """A table that is written whole."""
         if commit is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{commit['snapshot']}/{name}")
 
+    def parted_table(self, commit, name: str, schema: T.StructType, parts: list[int] | None = None) -> DataFrame:
+        """A table that is kept in parts: all of it, or only ``parts``."""
+        held = self._part_snapshots(commit, name)
+        folders = [f"{held[n]}/{_part_folder(name, n)}" for n in sorted(held) if parts is None or n in parts]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _part_snapshots(self, commit, name: str) -> dict[int, str]:
+        """The snapshot that holds each part; a few thousand entries at most."""
+        if commit is None:
+            return {}
+        listed = self.spark.read.schema(PARTS_SCHEMA).parquet(f"{commit['snapshot']}/{name}_parts")
+        return {r[incremental.PART]: r["snapshot"] for r in listed.collect()}
+
     def commit(
-        self, previous, tables: dict[str, DataFrame], through: dt.datetime | None = None, batch_id: int | None = None
+        self,
+        previous,
+        tables: dict[str, DataFrame],
+        changed: dict[str, tuple[DataFrame, list[int]]] | None = None,
+        through: dt.datetime | None = None,
+        batch_id: int | None = None,
     ):
-        """Write ``tables`` to a new snapshot folder, then record progress:
-        the ``ingested_at`` bound covered, or the micro-batch id applied."""
+        """Write a new snapshot, then record progress: the ``ingested_at``
+        bound covered, or the micro-batch id applied.
+
+        ``tables`` are written whole.  ``changed`` holds, for each table kept
+        in parts, the new rows of the parts that change and their numbers.
+        """
         version = 0 if previous is None else previous["version"] + 1
         snapshot = f"{self.root}/snapshots/{version:08d}-{uuid.uuid4().hex}"
+        in_use = set()
         for name, df in tables.items():
             write_parquet(df, f"{snapshot}/{name}")
+            in_use.add((snapshot, name))
+        for name, (df, parts) in (changed or {}).items():
+            df.write.partitionBy(incremental.PART).parquet(f"{snapshot}/{name}")
+            held = self._part_snapshots(previous, name) | dict.fromkeys(parts, snapshot)
+            listed = self.spark.createDataFrame(sorted(held.items()), PARTS_SCHEMA)
+            write_parquet(listed.coalesce(1), f"{snapshot}/{name}_parts")
+            in_use |= {(s, _part_folder(name, n)) for n, s in held.items()} | {(snapshot, f"{name}_parts")}
         record = self.spark.createDataFrame([(version, snapshot, through, batch_id)], PROGRESS_SCHEMA)
         # A stop while this record was written leaves its folder without a record: write it again.
         record.coalesce(1).write.mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT).json(
             f"{self.progress_dir}/{version:08d}"
         )
-        # The newest two stay, as a reader may still hold the one before.
-        self._written.append(snapshot)
-        for old in self._written[:-2]:
-            remove_own(self.spark, old)
-        self._written = self._written[-2:]
+        self._written |= {folder for folder in in_use if folder[0] == snapshot}
+        # The version before stays whole, as a reader may still hold it.
+        self._remove_all_but(in_use | self._in_use)
+        self._in_use = in_use
         return Row(version=version, snapshot=snapshot, through=through, batch_id=batch_id)
 
+    def _remove_all_but(self, needed: set[tuple[str, str]]) -> None:
+        """Delete what this object wrote and no longer needs."""
+        unneeded = self._written - needed
+        snapshots = {snapshot for snapshot, _ in needed}
+        for path in {s if s not in snapshots else f"{s}/{folder}" for s, folder in unneeded}:
+            remove_own(self.spark, path)
+        self._written -= unneeded
+
+
+def _part_folder(name: str, part: int) -> str:
+    return f"{name}/{incremental.PART}={part}"
+
+
+def parts_of(rows: DataFrame) -> list[int]:
+    """The distinct values of ``part``: a few thousand numbers at most."""
+    return [r[0] for r in rows.select(incremental.PART).distinct().collect()]
+
 
 def batch_bounds(raw: DataFrame, batches: int = DEFAULT_BATCHES) -> list[tuple[dt.datetime, dt.datetime]]:
     """``batches`` equal-width [start, end) ranges of ingested_at covering ``raw``."""
@@ -133,7 +183,9 @@ def _batch(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     return raw.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
 
 
-def merge_clean_batches(spark: SparkSession, raw: DataFrame, root: str, bounds) -> DataFrame:
+def merge_clean_batches(
+    spark: SparkSession, raw: DataFrame, root: str, bounds, reviews_per_part: int = incremental.REVIEWS_PER_PART
+) -> DataFrame:
     """Upsert each batch of ``raw`` into the clean table kept under ``root``.
 
     Resumes after the last recorded batch; returns the clean table.
@@ -143,10 +195,12 @@ def merge_clean_batches(spark: SparkSession, raw: DataFrame, root: str, bounds)
     for start, end in bounds:
         if commit is not None and end <= commit["through"]:
             continue
-        state = store.table(commit, "state", STATE_SCHEMA)
-        merged = incremental.merge_state(state, incremental.batch_state(_batch(raw, start, end)))
-        commit = store.commit(commit, {"state": merged}, through=end)
-    return incremental.clean_table(store.table(commit, "state", STATE_SCHEMA))
+        batch = _batch(raw, start, end)
+        parts = parts_of(batch.select(incremental.review_part(reviews_per_part).alias(incremental.PART)))
+        state = store.parted_table(commit, "state", STATE_SCHEMA, parts)
+        merged = incremental.merge_state(state, incremental.batch_state(batch), reviews_per_part=reviews_per_part)
+        commit = store.commit(commit, {}, {"state": (merged, parts)}, through=end)
+    return incremental.clean_table(store.parted_table(commit, "state", STATE_SCHEMA))
 
 
 def merge_clean_reviews(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -156,20 +210,27 @@ def merge_clean_reviews(spark: SparkSession, data_dir: str, batches: int = DEFAU
     return merge_clean_batches(spark, raw, fresh_dir(spark, "merge_clean_reviews"), batch_bounds(raw, batches))
 
 
-def apply_summary_batch(store: BatchStore, commit, batch_raw: DataFrame, **progress):
+def apply_summary_batch(
+    store: BatchStore,
+    commit,
+    batch_raw: DataFrame,
+    reviews_per_part: int = incremental.REVIEWS_PER_PART,
+    **progress,
+):
     """One batch of the summary job; returns the new commit.
 
     The changed reviews become score-count deltas, the counts are updated,
     and only the addresses with changed counts are recomputed and replaced
     in the summary.
     """
-    state = store.table(commit, "state", SUMMARY_STATE_SCHEMA)
     counts = store.table(commit, "score_counts", COUNTS_SCHEMA)
     summary = store.table(commit, "summary", SUMMARY_SCHEMA)
     columns = incremental.SUMMARY_STATE_COLUMNS
     updates = incremental.batch_state(batch_raw).select(*columns).persist()
     deltas = None
     try:
+        parts = parts_of(updates.select(incremental.review_part(reviews_per_part).alias(incremental.PART)))
+        state = store.parted_table(commit, "state", SUMMARY_STATE_SCHEMA, parts)
         changes = incremental.changed_reviews(state, updates)
         deltas = incremental.score_count_deltas(changes).persist()
         new_counts = incremental.apply_deltas(counts, deltas)
@@ -178,11 +239,8 @@ def apply_summary_batch(store: BatchStore, commit, batch_raw: DataFrame, **progr
         new_summary = summary.join(affected, "hotel_address", "left_anti").unionByName(refreshed)
         return store.commit(
             commit,
-            {
-                "state": incremental.merge_state(state, updates, columns),
-                "score_counts": new_counts,
-                "summary": new_summary.select(*SUMMARY_COLUMNS),
-            },
+            {"score_counts": new_counts, "summary": new_summary.select(*SUMMARY_COLUMNS)},
+            {"state": (incremental.merge_state(state, updates, columns, reviews_per_part), parts)},
             **progress,
         )
     finally:
@@ -191,7 +249,9 @@ def apply_summary_batch(store: BatchStore, commit, batch_raw: DataFrame, **progr
             deltas.unpersist()
 
 
-def summary_batches(spark: SparkSession, raw: DataFrame, root: str, bounds) -> DataFrame:
+def summary_batches(
+    spark: SparkSession, raw: DataFrame, root: str, bounds, reviews_per_part: int = incremental.REVIEWS_PER_PART
+) -> DataFrame:
     """Keep the hotel summary under ``root`` current, batch by batch, and
     return the summary table.  Resumes after the last recorded batch."""
     store = BatchStore(spark, root)
@@ -199,7 +259,7 @@ def summary_batches(spark: SparkSession, raw: DataFrame, root: str, bounds) -> D
     for start, end in bounds:
         if commit is not None and end <= commit["through"]:
             continue
-        commit = apply_summary_batch(store, commit, _batch(raw, start, end), through=end)
+        commit = apply_summary_batch(store, commit, _batch(raw, start, end), reviews_per_part, through=end)
     return store.table(commit, "summary", SUMMARY_SCHEMA)
 
 

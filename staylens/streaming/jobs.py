@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from staylens.functions import parse_review_date
 from staylens.functions.dates import utc_midnight_micros
 from staylens.operators import cleaning
+from staylens.operators.incremental import PART
 from staylens.plans import incremental, sql_text
 from staylens.schemas import CLEAN_COLUMNS, RAW_SCHEMA
 from staylens.session import path_exists
@@ -117,8 +118,8 @@ def daily_rows(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFr
     return dated.select("city", "review_date", "review_id", (F.unix_micros("ingested_at") < limit).alias("on_time"))
 
 
-def _seen(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("city", "review_date", "review_id").agg(F.max("on_time").alias("on_time"))
+def _seen(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.groupBy(*more, "city", "review_date", "review_id").agg(F.max("on_time").alias("on_time"))
 
 
 def _daily_counts(seen: DataFrame) -> DataFrame:
@@ -144,18 +145,18 @@ def stream_daily_review_counts(
     more than ``late_after_days`` days late (counted as late_dropped when a
     review has no timely row for that day)."""
     store = incremental.BatchStore(spark, store_root)
+    week = F.floor(F.unix_date("review_date") / 7).cast("int")
 
     def step(store, commit, batch, batch_id):
-        seen = store.table(commit, "seen", SEEN_SCHEMA)
         counts = store.table(commit, "counts", DAILY_SCHEMA)
         fresh = _seen(daily_rows(batch, late_after_days)).persist()
         try:
-            merged = _seen(seen.unionByName(fresh))
-            affected = fresh.select("city", "review_date").distinct()
-            keys = ["city", "review_date"]
-            refreshed = _daily_counts(merged.join(affected, keys, "left_semi"))
-            new_counts = counts.join(affected, keys, "left_anti").unionByName(refreshed)
-            return store.commit(commit, {"seen": merged, "counts": new_counts}, batch_id=batch_id)
+            # Reviews are kept by week of their day, so late ones touch few parts.
+            weeks = incremental.parts_of(fresh.select(week.alias(PART)))
+            seen = store.parted_table(commit, "seen", SEEN_SCHEMA, weeks)
+            merged = _seen(seen.unionByName(fresh).withColumn(PART, week).repartition(PART), PART)
+            new_counts = counts.where(~week.isin(weeks)).unionByName(_daily_counts(merged))
+            return store.commit(commit, {"counts": new_counts}, {"seen": (merged, weeks)}, batch_id=batch_id)
         finally:
             fresh.unpersist()
 

@@ -36,7 +36,7 @@ def test_merge_clean_reviews_matches_current_clean(spark, request, tmp_path, whi
     # Applying the last batch again changes nothing.
     store = incremental.BatchStore(spark, root)
     commit = store.last_commit()
-    state = store.table(commit, "state", incremental.STATE_SCHEMA)
+    state = store.parted_table(commit, "state", incremental.STATE_SCHEMA)
     again = incremental.incremental.merge_state(
         state, incremental.incremental.batch_state(incremental._batch(raw, *bounds[-1]))
     )
@@ -103,3 +103,29 @@ def test_progress_keeps_microseconds(spark, tmp_path):
     bound = dt.datetime(2017, 5, 1, 12, 30, 15, 123456)
     store.commit(None, {"state": spark.createDataFrame([], STATE_SCHEMA)}, through=bound)
     assert store.last_commit()["through"] == bound
+
+
+def test_a_small_batch_rewrites_only_its_parts(spark, tmp_path):
+    """Ten made-up reviews in parts of two; the second batch edits one of them."""
+    import datetime as dt
+    import os
+
+    from staylens.schemas import RAW_SCHEMA
+
+    def row(rid, day, score):
+        values = dict.fromkeys(RAW_SCHEMA.fieldNames())
+        values |= {"review_id": rid, "ingested_at": dt.datetime(2017, 1, day), "Hotel_Address": "x"}
+        values |= {"Positive_Review": "good", "Negative_Review": "No Negative", "Reviewer_Score": score}
+        return tuple(values[c] for c in RAW_SCHEMA.fieldNames())
+
+    raw = spark.createDataFrame([row(i, 1, "8") for i in range(10)] + [row(5, 3, "2"), row(5, 9, "3")], RAW_SCHEMA)
+    days = [dt.datetime(2017, 1, d) for d in (1, 2, 5, 10)]
+    for job in (incremental.merge_clean_batches, incremental.summary_batches):
+        root = str(tmp_path / job.__name__)
+        job(spark, raw, root, list(zip(days, days[1:])), reviews_per_part=2)
+        first, second, third = (f"{root}/snapshots/{s}/state" for s in sorted(os.listdir(f"{root}/snapshots")))
+        parts = [sorted(f for f in os.listdir(s) if f.startswith("part=")) for s in (first, second, third)]
+        # The first version of part 2 is gone, the second is what a reader may still hold.
+        assert parts == [["part=0", "part=1", "part=3", "part=4"], ["part=2"], ["part=2"]]
+    clean = incremental.merge_clean_batches(spark, raw, str(tmp_path / "merge_clean_batches"), [])
+    assert sorted((r.review_id, r.score) for r in clean.collect()) == [(i, 3.0 if i == 5 else 8.0) for i in range(10)]

@@ -81,7 +81,7 @@ def test_summary_state_holds_no_text_and_old_snapshots_go(spark, tmp_path):
     incremental.summary_batches(spark, raw, root, incremental.batch_bounds(raw, 4))
     kept = sorted(os.listdir(f"{root}/snapshots"))
     assert len(kept) == 2
-    state = spark.read.parquet(f"{root}/snapshots/{kept[-1]}/state")
+    state = spark.read.parquet(f"{root}/snapshots/{kept[-1]}/state/part=0")
     assert state.columns == ["review_id", "ingested_at", "hotel_address", "score", "kept"]
 
 
