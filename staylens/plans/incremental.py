@@ -5,12 +5,12 @@ Each store lives in one folder of the shared file system:
 
 * ``snapshots/<version>-<id>/<table>`` - what one batch wrote.  Small tables
   are written whole.  The large ones, which hold a row per review, are split
-  into parts (``<table>/part=<n>``); a batch writes only the parts it changes
-  and ``<table>_parts`` lists the snapshot that holds each part.
+  into parts (``<table>/part=<n>``) and a batch writes only those it changes.
 * ``progress/<version>`` - the commit log.  A batch counts as applied once
-  its progress record (the snapshot and the upper ``ingested_at`` bound it
-  covers) is written.  A stop before that leaves an unreferenced snapshot
-  and the batch is simply applied again on restart.
+  its progress record is written: the snapshot, the snapshot that holds each
+  part, and the upper ``ingested_at`` bound covered.  A stop before that
+  leaves an unreferenced snapshot and the batch is simply applied again on
+  restart.
 
 Batches are taken by ``ingested_at`` ranges.  A batch whose range ends at
 or before the recorded bound is skipped, and applying a batch twice leaves
@@ -30,18 +30,25 @@ from staylens.operators import incremental
 from staylens.plans import hotels as hotels_plan
 from staylens.plans import sql_text as reviews_sql
 from staylens.schemas import CLEAN_SCHEMA, SUMMARY_COLUMNS
-from staylens.session import fresh_dir, path_exists, remove_own
+from staylens.session import folder_names, fresh_dir, remove_own
 from staylens.sources.tables import read_raw_reviews, write_parquet
 
+PARTS_SCHEMA = T.StructType(
+    [
+        T.StructField("table", T.StringType(), False),
+        T.StructField(incremental.PART, T.IntegerType(), False),
+        T.StructField("snapshot", T.StringType(), False),
+    ]
+)
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
         T.StructField("snapshot", T.StringType(), False),
         T.StructField("through", T.TimestampType(), True),
         T.StructField("batch_id", T.LongType(), True),
+        T.StructField("parts", T.ArrayType(PARTS_SCHEMA), True),
     ]
 )
-PARTS_SCHEMA = f"{incremental.PART} int, snapshot string"
 STATE_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("kept", T.BooleanType(), False)])
 # The summary needs five columns of a review, not its text.
 SUMMARY_STATE_SCHEMA = T.StructType([f for f in STATE_SCHEMA.fields if f.name in incremental.SUMMARY_STATE_COLUMNS])
@@ -82,15 +89,17 @@ class BatchStore:
 
     def last_commit(self):
         """The newest progress record, or None before the first batch."""
-        if not path_exists(self.spark, self.progress_dir):
-            return None
-        log = (
-            self.spark.read.schema(PROGRESS_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .option("timestampFormat", TIMESTAMP_FORMAT)
-            .json(self.progress_dir)
-        )
-        return log.orderBy(F.col("version").desc()).limit(1).first()
+        for version in sorted(folder_names(self.spark, self.progress_dir), reverse=True):
+            record = (
+                self.spark.read.schema(PROGRESS_SCHEMA)
+                .option("timestampFormat", TIMESTAMP_FORMAT)
+                .json(f"{self.progress_dir}/{version}")
+                .first()
+            )
+            # A stop while a record was written leaves a folder without one.
+            if record is not None:
+                return record
+        return None
 
     def table(self, commit, name: str, schema: T.StructType) -> DataFrame:
         """A table that is written whole."""
@@ -100,19 +109,12 @@ class BatchStore:
 
     def parted_table(self, commit, name: str, schema: T.StructType, parts: list[int] | None = None) -> DataFrame:
         """A table that is kept in parts: all of it, or only ``parts``."""
-        held = self._part_snapshots(commit, name)
+        held = _part_snapshots(commit, name)
         folders = [f"{held[n]}/{_part_folder(name, n)}" for n in sorted(held) if parts is None or n in parts]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _part_snapshots(self, commit, name: str) -> dict[int, str]:
-        """The snapshot that holds each part; a few thousand entries at most."""
-        if commit is None:
-            return {}
-        listed = self.spark.read.schema(PARTS_SCHEMA).parquet(f"{commit['snapshot']}/{name}_parts")
-        return {r[incremental.PART]: r["snapshot"] for r in listed.collect()}
-
     def commit(
         self,
         previous,
@@ -129,17 +131,17 @@ class BatchStore:
         """
         version = 0 if previous is None else previous["version"] + 1
         snapshot = f"{self.root}/snapshots/{version:08d}-{uuid.uuid4().hex}"
-        in_use = set()
+        in_use, listed = set(), []
         for name, df in tables.items():
             write_parquet(df, f"{snapshot}/{name}")
             in_use.add((snapshot, name))
         for name, (df, parts) in (changed or {}).items():
             df.write.partitionBy(incremental.PART).parquet(f"{snapshot}/{name}")
-            held = self._part_snapshots(previous, name) | dict.fromkeys(parts, snapshot)
-            listed = self.spark.createDataFrame(sorted(held.items()), PARTS_SCHEMA)
-            write_parquet(listed.coalesce(1), f"{snapshot}/{name}_parts")
-            in_use |= {(s, _part_folder(name, n)) for n, s in held.items()} | {(snapshot, f"{name}_parts")}
-        record = self.spark.createDataFrame([(version, snapshot, through, batch_id)], PROGRESS_SCHEMA)
+            held = _part_snapshots(previous, name) | dict.fromkeys(parts, snapshot)
+            in_use |= {(s, _part_folder(name, n)) for n, s in held.items()}
+            listed += [Row(table=name, part=n, snapshot=s) for n, s in sorted(held.items())]
+        commit = Row(version=version, snapshot=snapshot, through=through, batch_id=batch_id, parts=listed)
+        record = self.spark.createDataFrame([commit], PROGRESS_SCHEMA)
         # A stop while this record was written leaves its folder without a record: write it again.
         record.coalesce(1).write.mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT).json(
             f"{self.progress_dir}/{version:08d}"
@@ -148,7 +150,7 @@ class BatchStore:
         # The version before stays whole, as a reader may still hold it.
         self._remove_all_but(in_use | self._in_use)
         self._in_use = in_use
-        return Row(version=version, snapshot=snapshot, through=through, batch_id=batch_id)
+        return commit
 
     def _remove_all_but(self, needed: set[tuple[str, str]]) -> None:
         """Delete what this object wrote and no longer needs."""
@@ -159,6 +161,11 @@ class BatchStore:
         self._written -= unneeded
 
 
+def _part_snapshots(commit, name: str) -> dict[int, str]:
+    """The snapshot that holds each part of a table; a few thousand entries at most."""
+    return {p["part"]: p["snapshot"] for p in commit["parts"] if p["table"] == name} if commit else {}
+
+
 def _part_folder(name: str, part: int) -> str:
     return f"{name}/{incremental.PART}={part}"
 

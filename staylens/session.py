@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries in the folder ``path``; none if it does not exist."""
+    fs, jpath = _file_system(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made with :func:`fresh_dir`, or below
     its own store, in this run."""
