@@ -242,47 +242,3 @@ def sentiment_model_selection(spark: SparkSession, data_dir: str, parallelism: i
         "model_family string, settings string, validation_rows long, validation_accuracy double, "
         "selected boolean, test_accuracy double",
     )
-
-
-def _naive_bayes_test_sql() -> str:
-    """Exact naive Bayes, end to end, in DuckDB SQL: the balanced split,
-    IDF and class weights from the training rows, predictions for the test
-    rows (ties go to 0) and the four-cell report."""
-    from staylens.plans import sampling as sampling_plan
-    from staylens.plans import sql_text
-    from staylens.plans.text import naive_bayes_ctes
-
-    test_tokens = sql_text.tokens_sql("review_text")
-    return (
-        sql_text.CLEAN_CTES
-        + sampling_plan._BALANCED_SENTIMENT_CTE.rstrip()
-        + f""",
-split AS (SELECT *, {sampling_plan.SPLIT_SQL} AS part FROM balanced),
-train AS (SELECT review_id, label, review_text FROM split WHERE part = 'train'),
-test AS (SELECT review_id, label, review_text FROM split WHERE part = 'test')"""
-        + naive_bayes_ctes("train", vocabulary="balanced")
-        + f""",
-test_tokens AS (SELECT review_id, unnest({test_tokens}) AS token FROM test),
-test_tf AS (SELECT t.review_id, b.bucket, CAST(count(*) AS DOUBLE) AS tf
-            FROM test_tokens t JOIN token_bucket b USING (token) GROUP BY ALL),
-test_x AS (SELECT t.review_id, t.bucket, t.tf * coalesce(i.idf, ln(nb_m.m + 1)) AS x
-           FROM test_tf t LEFT JOIN nb_idf i USING (bucket) CROSS JOIN nb_m),
-w0 AS (SELECT x.review_id, sum(x.x * p.log_weight) AS w FROM test_x x JOIN nb p ON p.bucket = x.bucket AND p.label = 0.0
-       GROUP BY x.review_id),
-w1 AS (SELECT x.review_id, sum(x.x * p.log_weight) AS w FROM test_x x JOIN nb p ON p.bucket = x.bucket AND p.label = 1.0
-       GROUP BY x.review_id),
-predicted AS (
-  SELECT r.label,
-         CASE WHEN (SELECT max(log_prior) FROM nb WHERE label = 1.0) + coalesce(w1.w, 0)
-                 > (SELECT max(log_prior) FROM nb WHERE label = 0.0) + coalesce(w0.w, 0)
-              THEN 1.0 ELSE 0.0 END AS prediction
-  FROM test r LEFT JOIN w0 USING (review_id) LEFT JOIN w1 USING (review_id)),
-cells AS (SELECT * FROM (VALUES (0.0::DOUBLE, 0.0::DOUBLE), (0.0, 1.0), (1.0, 0.0), (1.0, 1.0)) c(label, prediction))
-SELECT 'test' AS subset, c.label, c.prediction,
-  (SELECT count(*) FROM predicted p WHERE p.label = c.label AND p.prediction = c.prediction) AS n,
-  (SELECT count(*) FILTER (WHERE label = prediction) / count(*) FROM predicted) AS accuracy
-FROM cells c"""
-    )
-
-
-TRAIN_SENTIMENT_NAIVE_BAYES_SQL = _naive_bayes_test_sql()

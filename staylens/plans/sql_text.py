@@ -129,68 +129,3 @@ current_clean AS ({clean_select_sql('current_raw')}),
 current_clean_dated AS ({clean_select_sql('current_raw', 'Review_Date')}),
 clean_dated AS ({clean_select_sql('raw_reviews', 'Review_Date')})
 """
-
-
-# MurmurHash3 (x86, 32-bit, seed 42) of a token's UTF-8 bytes, the hash of
-# the text features, written out in DuckDB SQL.  Arithmetic is modulo 2^32
-# on 128-bit integers; each stage is its own CTE so no expression repeats.
-_M = "4294967296"
-
-
-def _rotl(v: str, r: int) -> str:
-    return f"((({v}) * {2 ** r}) % {_M} + ({v}) // {2 ** (32 - r)})"
-
-
-def _mix_k(k: str) -> str:
-    a = f"((({k})::HUGEINT * 3432918353) % {_M})"
-    return f"(({_rotl(a, 15)})::HUGEINT * 461845907 % {_M})"
-
-
-def _byte(hx: str, i: str) -> str:
-    return f"(('0x' || substr({hx}, 2 * ({i}) + 1, 2))::BIGINT)"
-
-
-def _block(hx: str, k: str) -> str:
-    return "(" + " + ".join(f"{_byte(hx, f'4 * {k} + {j}')} * {256 ** j}" for j in range(4)) + ")"
-
-
-def token_bucket_ctes(tokens: str, num_features: int = 30000) -> str:
-    """CTEs (to append after others) defining ``token_bucket(token, bucket)``
-    for the distinct tokens of relation ``tokens``."""
-    step = f"((({_rotl('xor(h, ' + _mix_k('k') + ')', 13)}) * 5 + 3864292196) % {_M})"
-    tail = " + ".join(
-        f"CASE WHEN n % 4 >= {j + 1} THEN {_byte('hx', f'(n // 4) * 4 + {j}')} * {256 ** j} ELSE 0 END"
-        for j in range(3)
-    )
-    return f""",
-mm_bytes AS (SELECT token, hex(encode(token)) AS hx, octet_length(encode(token)) AS n FROM {tokens}),
-mm_blocks AS (SELECT token, n,
-  list_reduce(list_transform(range(n // 4), lambda q: {_block('hx', 'q')}), lambda h, k: {step}, 42::BIGINT) AS h1,
-  ({tail}) AS tail FROM mm_bytes),
-mm_tail AS (SELECT token, n, CAST(CASE WHEN n % 4 > 0 THEN xor(h1, {_mix_k('tail')}) ELSE h1 END AS BIGINT) AS h FROM mm_blocks),
-mm_f1 AS (SELECT token, xor(xor(h, n), xor(h, n) >> 16) AS h FROM mm_tail),
-mm_f2 AS (SELECT token, CAST((h::HUGEINT * 2246822507) % {_M} AS BIGINT) AS h FROM mm_f1),
-mm_f3 AS (SELECT token, xor(h, h >> 13) AS h FROM mm_f2),
-mm_f4 AS (SELECT token, CAST((h::HUGEINT * 3266489909) % {_M} AS BIGINT) AS h FROM mm_f3),
-token_bucket AS (
-  SELECT token, CAST((((CASE WHEN xor(h, h >> 16) >= 2147483648 THEN xor(h, h >> 16) - 4294967296
-                            ELSE xor(h, h >> 16) END) % {num_features}) + {num_features}) % {num_features} AS INTEGER) AS bucket
-  FROM mm_f4)"""
-
-
-def term_frequency_ctes(rows: str, extra: str = "", num_features: int = 30000, vocabulary: str | None = None) -> str:
-    """CTEs defining ``review_tokens``, ``token_bucket`` and
-    ``tf(review_id[, extra], bucket, tf)`` over relation ``rows``.  Buckets
-    are computed for the tokens of ``vocabulary`` (default ``rows``), which
-    must include those of ``rows``."""
-    keep = f", {extra}" if extra else ""
-    vocab = vocabulary or rows
-    return (
-        f""",
-review_tokens AS (SELECT review_id{keep}, unnest({tokens_sql('review_text')}) AS token FROM {rows}),
-distinct_tokens AS (SELECT DISTINCT unnest({tokens_sql('review_text')}) AS token FROM {vocab})"""
-        + token_bucket_ctes("distinct_tokens", num_features)
-        + f""",
-tf AS (SELECT review_id{keep}, bucket, CAST(count(*) AS DOUBLE) AS tf
-       FROM review_tokens JOIN token_bucket USING (token) GROUP BY ALL)"""
-    )

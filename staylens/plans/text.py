@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import cleaning, sampling, text
-from staylens.plans import sampling as sampling_plan
 from staylens.plans import sql_text
 from staylens.sources.tables import read_raw_reviews
 
@@ -83,57 +82,3 @@ HOTEL_TOP_TOKENS_SQL = _W + f"""SELECT hotel_address, CAST(rank AS INTEGER) AS r
   WHERE token <> ''
   GROUP BY hotel_address, token)
 WHERE rank <= 10"""
-
-_TF = _W + sql_text.term_frequency_ctes("current_clean")
-
-HASHED_TERM_FREQUENCIES_SQL = _TF + "SELECT review_id, bucket, tf FROM tf"
-
-_IDF = _TF + """,
-docs AS (SELECT count(*) AS m FROM current_clean),
-bucket_df AS (SELECT bucket, count(*) AS df FROM tf GROUP BY bucket),
-idf AS (
-  SELECT CAST(g.range AS INTEGER) AS bucket, coalesce(d.df, 0) AS df,
-         ln((docs.m + 1) / (coalesce(d.df, 0) + 1)) AS idf
-  FROM range(30000) g LEFT JOIN bucket_df d ON d.bucket = g.range CROSS JOIN docs)
-"""
-
-IDF_WEIGHTS_SQL = _IDF + "SELECT bucket, df, idf FROM idf"
-
-REVIEW_TFIDF_FEATURES_SQL = _IDF + "SELECT tf.review_id, tf.bucket, tf.tf * idf.idf AS tfidf FROM tf JOIN idf USING (bucket)"
-
-HASH_BUCKET_COLLISIONS_SQL = (
-    _W
-    + f""",
-distinct_tokens AS (SELECT DISTINCT unnest({sql_text.tokens_sql('review_text')}) AS token FROM current_clean)"""
-    + sql_text.token_bucket_ctes("distinct_tokens")
-    + """
-SELECT bucket, count(*) AS distinct_tokens, list_sort(list(token)) AS tokens
-FROM token_bucket GROUP BY bucket HAVING count(*) >= 2"""
-)
-
-
-def naive_bayes_ctes(rows: str, vocabulary: str | None = None) -> str:
-    """CTEs defining ``nb(label, bucket, log_prior, log_weight)`` fitted on
-    relation ``rows`` (review_id, label, review_text), plus its ``nb_idf``;
-    ``token_bucket`` covers the tokens of ``vocabulary`` (default ``rows``)."""
-    return sql_text.term_frequency_ctes(rows, "label", vocabulary=vocabulary) + f""",
-nb_m AS (SELECT count(*) AS m FROM {rows}),
-nb_classes AS (SELECT label, count(*) AS n FROM {rows} GROUP BY label),
-nb_df AS (SELECT bucket, count(*) AS df FROM tf GROUP BY bucket),
-nb_idf AS (SELECT d.bucket, ln((nb_m.m + 1) / (d.df + 1)) AS idf FROM nb_df d CROSS JOIN nb_m),
-nb_x AS (SELECT tf.label, tf.bucket, tf.tf * i.idf AS x FROM tf JOIN nb_idf i USING (bucket)),
-nb_s AS (SELECT label, bucket, sum(x) AS s FROM nb_x GROUP BY label, bucket),
-nb_grid AS (SELECT l.label, CAST(g.range AS INTEGER) AS bucket
-            FROM (VALUES (0.0::DOUBLE), (1.0::DOUBLE)) l(label) CROSS JOIN range(30000) g),
-nb_full AS (SELECT g.label, g.bucket, coalesce(s.s, 0.0) AS s FROM nb_grid g LEFT JOIN nb_s s USING (label, bucket)),
-nb_t AS (SELECT label, sum(s) AS t FROM nb_full GROUP BY label),
-nb AS (
-  SELECT f.label, f.bucket, ln((coalesce(c.n, 0) + 1) / (nb_m.m + 2)) AS log_prior,
-         ln((f.s + 1) / (t.t + 30000)) AS log_weight
-  FROM nb_full f JOIN nb_t t USING (label) LEFT JOIN nb_classes c USING (label) CROSS JOIN nb_m)
-"""
-
-
-NAIVE_BAYES_PARAMETERS_SQL = (
-    _W + sampling_plan._BALANCED_SENTIMENT_CTE.rstrip() + naive_bayes_ctes("balanced") + "SELECT * FROM nb"
-)

@@ -9,7 +9,8 @@ import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF
 
-from staylens.operators import text
+from staylens.operators import sampling, text
+from staylens.plans import models
 from staylens.plans import text as plans
 from tests.conftest import assert_same_rows
 from tests.murmur import bucket
@@ -58,23 +59,25 @@ def test_known_buckets(spark):
     assert got == {29497, 20494, 16224}
 
 
-def test_term_frequencies_and_idf_brute_force(spark, tiny):
-    clean = plans._current_clean(spark, tiny)
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_term_frequencies_and_idf_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    clean = plans._current_clean(spark, data_dir)
     reviews = {r.review_id: r.review_text for r in clean.select("review_id", "review_text").collect()}
     expected = {}
     for rid, body in reviews.items():
         for b, n in Counter(bucket(t) for t in py_tokens(body)).items():
             expected[(rid, b)] = float(n)
-    got = {(r.review_id, r.bucket): r.tf for r in plans.hashed_term_frequencies(spark, tiny).collect()}
+    got = {(r.review_id, r.bucket): r.tf for r in plans.hashed_term_frequencies(spark, data_dir).collect()}
     assert got == expected
     m = len(reviews)
     df = Counter(b for (_, b) in expected)
-    idf = {r.bucket: (r.df, r.idf) for r in plans.idf_weights(spark, tiny).collect()}
+    idf = {r.bucket: (r.df, r.idf) for r in plans.idf_weights(spark, data_dir).collect()}
     assert len(idf) == 30000
     for b in range(30000):
         assert idf[b][0] == df.get(b, 0)
         assert math.isclose(idf[b][1], math.log((m + 1) / (df.get(b, 0) + 1)), rel_tol=1e-12)
-    weights = {(r.review_id, r.bucket): r.tfidf for r in plans.review_tfidf_features(spark, tiny).collect()}
+    weights = {(r.review_id, r.bucket): r.tfidf for r in plans.review_tfidf_features(spark, data_dir).collect()}
     assert weights.keys() == expected.keys()
     for key, tf in expected.items():
         assert math.isclose(weights[key], tf * idf[key[1]][1], rel_tol=1e-12, abs_tol=1e-12)
@@ -89,25 +92,27 @@ def test_idf_matches_mllib(spark, tiny):
     assert [ours[b] for b in range(30000)] == df
 
 
-def test_collisions_brute_force(spark, tiny):
-    clean = plans._current_clean(spark, tiny)
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_collisions_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    clean = plans._current_clean(spark, data_dir)
     vocab = {t for r in clean.select("review_text").collect() for t in py_tokens(r.review_text)}
     by_bucket = {}
     for t in vocab:
         by_bucket.setdefault(bucket(t), []).append(t)
     expected = {b: sorted(ts) for b, ts in by_bucket.items() if len(ts) >= 2}
-    got = {r.bucket: (r.distinct_tokens, list(r.tokens)) for r in plans.hash_bucket_collisions(spark, tiny).collect()}
+    got = {r.bucket: (r.distinct_tokens, list(r.tokens)) for r in plans.hash_bucket_collisions(spark, data_dir).collect()}
     assert got.keys() == expected.keys()
     for b, ts in expected.items():
         assert got[b] == (len(ts), ts)
 
 
-def test_naive_bayes_parameters_match_mllib(spark, tiny):
-    from staylens.operators import sampling
-
-    clean = plans._current_clean(spark, tiny)
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_naive_bayes_parameters_match_mllib(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    clean = plans._current_clean(spark, data_dir)
     balanced = sampling.balanced_sentiment_set(sampling.labeled_sentiment_text(clean))
-    ours = plans.naive_bayes_parameters(spark, tiny).collect()
+    ours = plans.naive_bayes_parameters(spark, data_dir).collect()
     assert len(ours) == 60000
     vec = text.hashed(text.tokenized(balanced))
     idf = IDF(inputCol="tf_vector", outputCol="features").fit(vec)
@@ -135,25 +140,29 @@ def test_approx_top_tokens_exact_on_small_data(spark, tiny):
             assert token in names
 
 
-SQL_HASH_CASES = [
-    (plans.hashed_term_frequencies, plans.HASHED_TERM_FREQUENCIES_SQL),
-    (plans.idf_weights, plans.IDF_WEIGHTS_SQL),
-    (plans.review_tfidf_features, plans.REVIEW_TFIDF_FEATURES_SQL),
-    (plans.hash_bucket_collisions, plans.HASH_BUCKET_COLLISIONS_SQL),
-    (plans.naive_bayes_parameters, plans.NAIVE_BAYES_PARAMETERS_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", SQL_HASH_CASES, ids=[c[0].__name__ for c in SQL_HASH_CASES])
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_hashed_jobs_equal_sql(spark, request, which, job, sql):
-    data_dir = request.getfixturevalue(which)
-    assert_same_rows(job(spark, data_dir), data_dir, sql)
-
-
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_naive_bayes_job_equals_sql(spark, request, which):
-    from staylens.plans import models
-
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_naive_bayes_job_brute_force(spark, request, which):
+    """Fit on the training rows and predict the test rows in plain Python."""
     data_dir = request.getfixturevalue(which)
-    assert_same_rows(models.train_sentiment_naive_bayes(spark, data_dir), data_dir, models.TRAIN_SENTIMENT_NAIVE_BAYES_SQL)
+    balanced = sampling.balanced_sentiment_set(sampling.labeled_sentiment_text(plans._current_clean(spark, data_dir)))
+    rows = {"train": [], "test": []}
+    for r in balanced.withColumn("part", sampling.split_column()).collect():
+        rows[r.part].append((int(r.label), Counter(bucket(t) for t in py_tokens(r.review_text))))
+    train, m = rows["train"], len(rows["train"])
+    df = Counter(b for _, tf in train for b in tf)
+    sums = [Counter(), Counter()]
+    for label, tf in train:
+        for b, n in tf.items():
+            sums[label][b] += n * math.log((m + 1) / (df[b] + 1))
+    prior = [math.log((sum(x == c for x, _ in train) + 1) / (m + 2)) for c in (0, 1)]
+    total = [math.log(sum(s.values()) + 30000) for s in sums]
+
+    def weight(c, tf):
+        idf = {b: math.log((m + 1) / (df[b] + 1)) for b in tf}
+        return prior[c] + sum(n * idf[b] * (math.log(sums[c][b] + 1) - total[c]) for b, n in tf.items())
+
+    cells = Counter((label, int(weight(1, tf) > weight(0, tf))) for label, tf in rows["test"])
+    got = models.train_sentiment_naive_bayes(spark, data_dir).collect()
+    assert {(int(r.label), int(r.prediction)): r.n for r in got} == {(a, b): cells[a, b] for a in (0, 1) for b in (0, 1)}
+    right = cells[0, 0] + cells[1, 1]
+    assert all(math.isclose(r.accuracy, right / len(rows["test"])) for r in got)
