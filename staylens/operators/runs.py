@@ -2,8 +2,8 @@
 
 Predictions are de-duplicated (a row delivered twice counts once) and then
 aggregated per run with partial aggregation, so a run that scored every
-review costs the same per row as a small one.  The run registry is a small
-dimension and is broadcast only after its size is checked.
+review costs the same per row as a small one.  Whether to broadcast the run
+registry is left to Spark, which knows its size.
 """
 
 from __future__ import annotations
