@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.blocks import BLOCK, bucket_edges, in_blocks, joined, packed, unpacked
+from staylens.llm.blocks import BLOCK, bucket_edges, in_blocks, joined, squeezed, unsqueezed
 
 _COUNTS = f"bucket long, {BLOCK} long, hashes binary, counts binary"
 _TOTALS = f"bucket long, {BLOCK} long, counts binary"
@@ -68,13 +68,13 @@ class _Steps:
             {
                 "bucket": pa.array([r[0] for r in rows], pa.int64()),
                 BLOCK: pa.array([number] * len(rows), pa.int64()),
-                "hashes": pa.array([packed(r[1]) for r in rows], pa.binary()),
-                "counts": pa.array([packed(r[2].astype(np.int64)) for r in rows], pa.binary()),
+                "hashes": pa.array([squeezed(r[1], ascending=True) for r in rows], pa.binary()),
+                "counts": pa.array([squeezed(r[2].astype(np.int64)) for r in rows], pa.binary()),
             }
         )
 
     def total(self, bucket: pa.Table) -> pa.Table:
-        hashes, counts = unpacked(bucket.column("hashes"), "u8"), unpacked(bucket.column("counts"), "i8")
+        hashes, counts = unsqueezed(bucket.column("hashes"), "u8", ascending=True), unsqueezed(bucket.column("counts"), "i8")
         _, where = np.unique(np.concatenate(hashes), return_inverse=True)
         sums = np.zeros(where.max() + 1, dtype=np.int64)
         np.add.at(sums, where, np.concatenate(counts))
@@ -83,7 +83,7 @@ class _Steps:
             {
                 "bucket": bucket.column("bucket"),
                 BLOCK: bucket.column(BLOCK),
-                "counts": pa.array([packed(p) for p in parts], pa.binary()),
+                "counts": pa.array([squeezed(p) for p in parts], pa.binary()),
             }
         )
 
@@ -91,7 +91,7 @@ class _Steps:
         sizes, grams = _ngrams(block.column("text").to_pylist(), self.order)
         known, where = np.unique(np.concatenate(grams), return_inverse=True)
         # Totals come back in the order of the hashes, the first bucket with the words last.
-        parts = unpacked(totals.sort_by("bucket").column("counts"), "i8")
+        parts = unsqueezed(totals.sort_by("bucket").column("counts"), "i8")
         words = int(parts[0][-1])
         counts = np.concatenate([parts[0][:-1], *parts[1:]])
         if len(known) > len(counts):
@@ -122,7 +122,7 @@ class _Steps:
 
 
 def backoff_scores(
-    docs: DataFrame, order: int = 2, least: int = 2, penalty: float = 0.4, block_bytes: int = 8 << 20
+    docs: DataFrame, order: int = 3, least: int = 2, penalty: float = 0.4, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """Stupid-backoff log scores of ``docs`` (``doc_id``, ``text``) by their own counts.
 

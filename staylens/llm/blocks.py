@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,5 +52,24 @@ def unpacked(column: pa.ChunkedArray, dtype: str) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), dtype=dtype) for x in column]
 
 
+def squeezed(numbers: np.ndarray, ascending: bool = False) -> bytes:
+    """64-bit numbers in fewer bytes, for ``unsqueezed``.
+
+    Of ``ascending`` numbers only the steps are kept.  Bytes of the same weight
+    stand together, so those that are mostly zero take next to no room.
+    """
+    steps = np.diff(numbers, prepend=numbers.dtype.type(0)) if ascending else numbers
+    planes = np.ascontiguousarray(steps).view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unsqueezed(column: pa.ChunkedArray, dtype: str, ascending: bool = False) -> list[np.ndarray]:
+    """The number arrays of a column of ``squeezed`` ones, one a row."""
+    expand = zstandard.ZstdDecompressor().decompress
+    planes = (np.frombuffer(expand(x.as_py()), np.uint8).reshape(8, -1) for x in column)
+    arrays = [np.ascontiguousarray(p.T).reshape(-1).view(dtype) for p in planes]
+    return [np.cumsum(a, dtype=dtype) for a in arrays] if ascending else arrays
+
+
 def joined(arrays: list[np.ndarray], dtype: str) -> np.ndarray:
     return np.concatenate(arrays) if arrays else np.empty(0, dtype)

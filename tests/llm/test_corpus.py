@@ -142,6 +142,13 @@ def test_backoff_scores(spark, order, block_bytes):
         assert row["log_score"] == pytest.approx(expected, abs=1e-6)
 
 
+def test_backoff_scores_use_two_words_of_context(spark):
+    """After "a" alone, "b" and "c" are as likely; the word before it decides."""
+    rows = [(i, t, *[None] * 4) for i, t in enumerate(["x a b", "x a b", "y a c", "y a c"])]
+    scores = [r["log_score"] for r in backoff.backoff_scores(frame(spark, rows)).collect()]
+    assert scores == pytest.approx([math.log(2 / 12)] * 4)
+
+
 def test_mix(spark):
     rows = documents()
     docs = frame(spark, rows).withColumn("mix", F.lit("mine"))
