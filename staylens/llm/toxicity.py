@@ -23,6 +23,9 @@ from staylens.llm.texts import per_text, terms
 _MARK = b"\n0123456789abcd "
 _WINDOW = 64
 _MEMO = 200_000
+_LEAST_GAINS = (1, 2, 3, 4, 5)
+# In what share of toxic texts a telling beginning occurs at least, and its fewest bytes.
+_CHOICES = tuple((share, shortest) for share in (0.03, 0.003) for shortest in (4, 3, 2))
 
 
 @dataclass(frozen=True)
@@ -86,20 +89,21 @@ def _gains(toxic_dictionary: bytes, ordinary_dictionary: bytes):
     return gain
 
 
+def _gain_of_word(gain, word: bytes) -> int:
+    """The most that any window of a word gains."""
+    if len(word) <= _WINDOW:
+        return gain(word)
+    return max(gain(word[i : i + _WINDOW]) for i in range(0, len(word), _WINDOW))
+
+
 def _share_of_hits(gain, least: int):
     def share(words: list[bytes]) -> float:
-        hits = 0
-        for word in words:
-            if len(word) <= _WINDOW:
-                hits += gain(word) >= least
-            else:
-                hits += any(gain(word[i : i + _WINDOW]) >= least for i in range(0, len(word), _WINDOW))
-        return hits / (len(words) + 10)
+        return sum(_gain_of_word(gain, word) >= least for word in words) / (len(words) + 10)
 
     return share
 
 
-def _beginnings(texts: list[list[bytes]], shortest: int = 4, longest: int = 12) -> Counter:
+def _beginnings(texts: list[list[bytes]], shortest: int = 2, longest: int = 12) -> Counter:
     """In how many texts each word beginning occurs."""
     found: Counter = Counter()
     for words in texts:
@@ -107,46 +111,81 @@ def _beginnings(texts: list[list[bytes]], shortest: int = 4, longest: int = 12)
     return found
 
 
-def _telling(toxic: Counter, n_toxic: int, ordinary: Counter, n_ordinary: int) -> list[bytes]:
-    """Beginnings in at least 3 % of toxic texts and 20 times rarer elsewhere.
+def _telling(
+    toxic: Counter, n_toxic: int, ordinary: Counter, n_ordinary: int, share: float, shortest: int
+) -> list[bytes]:
+    """Beginnings in at least ``share`` of toxic texts and 20 times rarer elsewhere.
 
     Of those that extend each other, only the longest that is nearly as common
     as the shortest stays.
     """
-    least = max(3, 0.03 * n_toxic)
+    least = max(3, share * n_toxic)
     found = {
-        w: n for w, n in toxic.items() if n >= least and n / n_toxic >= 20 * (ordinary[w] + 0.5) / max(1, n_ordinary)
+        w: n
+        for w, n in toxic.items()
+        if len(w) >= shortest and n >= least and n / n_toxic >= 20 * (ordinary[w] + 0.5) / max(1, n_ordinary)
     }
     return sorted(
         w
         for w, n in found.items()
         if not any(found.get(w + bytes([c]), 0) >= 0.8 * n for c in range(256))
-        and not any(found.get(w[:k], 0) * 0.8 > n for k in range(4, len(w)))
+        and not any(found.get(w[:k], 0) * 0.8 > n for k in range(shortest, len(w)))
     )
 
 
+def _calibrated(rows: list[tuple[int, int, list[int]]]) -> tuple[int, int, float]:
+    """Texts judged rightly at best, with the gain and the share of hits for it.
+
+    ``rows`` holds each text's label, number of words and hits for every gain.
+    """
+    best = (-1, 0, 0.0)
+    for i, least in enumerate(_LEAST_GAINS):
+        shares = sorted((hits[i] / (n + 10), label) for label, n, hits in rows)
+        right = sum(label for label, _, _ in rows)
+        for (value, label), (following, _) in zip(shares, shares[1:] + [(shares[-1][0] + 1e-3, 0)]):
+            right += 1 - 2 * label
+            if following > value and right > best[0]:
+                best = (right, least, (value + following) / 2)
+    return best
+
+
 def train(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
-    """Fit dictionaries and thresholds to labelled texts; repeated texts count once."""
+    """Fit dictionaries and thresholds to labelled texts; repeated texts count once.
+
+    How rare and how short a telling beginning may be depends on the texts: few
+    insults that recur, or many that are rare.  Each choice is tried on one half
+    of the texts with the entries found in the other half.
+    """
     toxic_words = [terms(t) for t in dict.fromkeys(toxic)]
     ordinary_words = [terms(t) for t in dict.fromkeys(ordinary)]
-    telling = _telling(_beginnings(toxic_words), len(toxic_words), _beginnings(ordinary_words), len(ordinary_words))
     common = Counter(w for words in ordinary_words for w in set(words) if len(w) > 3)
     base = b"".join(_MARK + w for w, _ in sorted(common.items(), key=lambda x: (-x[1], x[0]))[:200]) + _MARK
+    halves = [(toxic_words[i::2], ordinary_words[i::2]) for i in (0, 1)]
+    found = [(_beginnings(t), len(t), _beginnings(o), len(o)) for t, o in halves]
+    together = (found[0][0] + found[1][0], len(toxic_words), found[0][2] + found[1][2], len(ordinary_words))
+
     # The shared part stands last, nearest to the window, so its offsets agree.
-    entries = b"".join(_MARK + w for w in telling)
-    if not entries:
-        return ToxicityModel(base, base, 3, 1.0)
-    gain = _gains(entries + base, base)
-    best = (-1, 0, 0.0)
-    for least in (2, 3, 4, 5):
-        share = _share_of_hits(gain, least)
-        rows = sorted([(share(w), 1) for w in toxic_words] + [(share(w), 0) for w in ordinary_words])
-        right = len(toxic_words)
-        for (value, label), (following, _) in zip(rows, rows[1:] + [(rows[-1][0] + 1e-3, 0)]):
-            right += 1 - 2 * label
-            if following > value and right > best[0]:
-                best = (right, least, (value + following) / 2)
-    return ToxicityModel(entries + base, base, best[1], best[2])
+    def entries(counts, choice) -> bytes:
+        return b"".join(_MARK + w for w in _telling(*counts, *choice))
+
+    best, model = -1, ToxicityModel(base, base, 3, 1.0)
+    for choice in _CHOICES:
+        every = entries(together, choice)
+        if not every:
+            continue
+        rows = []
+        for counts, texts in zip(found, reversed(halves)):
+            gain = _gains(entries(counts, choice) + base, base)
+            for label, group in ((1, texts[0]), (0, texts[1])):
+                for words in group:
+                    gains = [_gain_of_word(gain, w) for w in words]
+                    rows.append((label, len(words), [sum(g >= least for g in gains) for least in _LEAST_GAINS]))
+        right, least, threshold = _calibrated(rows)
+        if right > best:
+            best, model = right, ToxicityModel(every + base, base, least, threshold)
+        if right == len(rows):
+            break
+    return model
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000, chars: int = 10_000) -> ToxicityModel:

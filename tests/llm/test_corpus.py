@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -176,8 +177,6 @@ def test_targets_pass_on_what_full_sources_leave(spark):
 
 def test_toxicity_on_held_out_texts(spark):
     """Ordinary texts and texts with made-up insults; a third is held out."""
-    import random
-
     rng = random.Random(5)
     rows, labels = [], []
     for i in range(600):
@@ -198,6 +197,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r["s"] <= 1 for r in odd)
 
 
+@pytest.mark.parametrize("letters", [2, 3, 7])
+def test_toxicity_of_many_rare_insults(letters):
+    """Made-up insults, each in about 2 % of the toxic texts only, short or long."""
+    rng = random.Random(3)
+    insults = ["".join(rng.choices("qrstuvwxyz", k=letters)) for _ in range(100)]
+
+    def texts(n, toxic):
+        for _ in range(n):
+            yield " ".join([sentence(rng, 30), *rng.sample(insults, 2 * toxic), sentence(rng, 10)]).encode()
+
+    score = toxicity.train(list(texts(500, 1)), list(texts(1500, 0))).scorer()
+    right = [(score(t) >= 0.5) == bool(toxic) for toxic in (0, 1) for t in texts(200, toxic)]
+    assert sum(right) / len(right) > 0.9
+
+
 def test_toxicity_without_labels(spark):
     model = toxicity.fit(frame(spark, documents()), spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r["s"] for r in frame(spark, documents()).select(model.score(F.col("text")).alias("s")).collect()} == {0.0}
