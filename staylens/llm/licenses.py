@@ -32,6 +32,8 @@ class Notice:
     label: str
     wording: str
     edits: int = 0
+    ending: str = ""  # follows the wording without edits
+    short: bool = False  # counts only where nothing else was found
 
 
 # Phrases that name a license whenever they stand word for word.
@@ -52,6 +54,9 @@ NOTICES = (
     Notice("gpl-2", "licensed under the gnu general public license version 2", 5),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification", 7),
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", 5),
+    # Whatever the lead-in.  Two edits would turn "mpl" into "mit", and any edit one version into another.
+    Notice("mit", "under the mit license", 1, short=True),
+    Notice("apache-2", "apache license version", 2, ending=" 2", short=True),
 )
 
 SPAN = StructType(
@@ -77,7 +82,9 @@ class _Search:
         cuts = [self.length * i // (k + 1) for i in range(k + 2)]
         self.pieces = [(a, wording[a:b]) for a, b in zip(cuts, cuts[1:])]
         # ENHANCEMATCH improves the fit of the match found, so spans are tight.
-        self.pattern = regex.compile(b"(?e)(?:" + regex.escape(wording) + b"){e<=%d}" % k) if k else None
+        ending = regex.escape(notice.ending.encode()) + b"(?= )" if notice.ending else b""
+        self.pattern = regex.compile(b"(?e)(?:" + regex.escape(wording) + b"){e<=%d}" % k + ending) if k else None
+        self.room = len(notice.ending) + 1 if notice.ending else 0
 
     def places(self, text: bytes):
         """(start, end, edits) of every place in ``text``, left to right."""
@@ -97,7 +104,7 @@ class _Search:
         done = 0
         for start in sorted(starts):
             # The match begins within k characters of where the piece puts it.
-            low, high = max(done, start - k), start + self.length + 2 * k
+            low, high = max(done, start - k), start + self.length + 2 * k + self.room
             if high <= low:
                 continue
             match = self.pattern.search(text, low, high)
@@ -119,9 +126,12 @@ def _finder(phrases: tuple[Notice, ...], notices: tuple[Notice, ...]):
                 for start, end, edits in search.places(joined)
             ]
             spans = []
-            for edits, start, end, exact, search in sorted(found, key=lambda x: (x[0], x[1] - x[2], x[1])):
+            for edits, start, end, exact, search in sorted(
+                found, key=lambda x: (x[4].notice.short, x[0], x[1] - x[2], x[1])
+            ):
                 # Of overlapping notices only the best fit counts: versions differ in one character.
-                if not exact and any(not s["exact_phrase"] and start < s["end"] and s["start"] < end for s in spans):
+                rivals = [s for s in spans if search.notice.short or not s["exact_phrase"]]
+                if not exact and any(start < s["end"] and s["start"] < end for s in rivals):
                     continue
                 # A fuzzy match may begin or end at a space or inside a word.
                 first = joined.count(b" ", 0, start + 1) - (joined[start : start + 1] != b" ")

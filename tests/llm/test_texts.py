@@ -71,6 +71,22 @@ def test_license_spans(spark):
     assert got[7]["n_words"] == got[8]["n_words"] == 0
 
 
+@pytest.mark.parametrize(
+    "notice, labels",
+    [
+        ("Licensed under the MIT Licence", ["mit"]),
+        ("distributed under the MIT Licence", ["mit"]),
+        ("available under the Apache Licence, Version 2.0", ["apache-2"]),
+        ("available under the Apache License, Version 1.1", []),
+        ("available under the MPL License", []),
+        ("available under the MIT License", ["mit"]),
+    ],
+)
+def test_misspelt_notices_with_any_lead_in(notice, labels):
+    find = licenses._finder(licenses.PHRASES, licenses.NOTICES)()
+    assert [s["label"] for s in find(f"This code is {notice}.".encode())["spans"]] == labels
+
+
 def test_fuzzy_notice_with_every_single_edit():
     find = licenses._finder((), (licenses.Notice("mit", "released under the mit license", 1),))()
     notice = "released under the mit license"
