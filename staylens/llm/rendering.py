@@ -34,6 +34,10 @@ _BLOCKS = frozenset(
 _SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 _CELLS = ("td", "th")
 _ROW_GROUPS = ("thead", "tbody", "tfoot")
+# Elements that can stand in a head, and those that can stand in a table outside its cells.
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+_IN_TABLE = frozenset(("caption", "colgroup", "col", "tr", "script", "style", "template", *_CELLS, *_ROW_GROUPS))
+_OUTSIDE_CELLS = frozenset(("table", "colgroup", "tr", *_ROW_GROUPS))
 # A start tag ends these open elements, up to the nearest one of the second set.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -44,7 +48,10 @@ _ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     "body": ({"head"}, {"html"}),
-    **{group: ({*_ROW_GROUPS, "tr", "td", "th", "caption", "colgroup"}, {"table"}) for group in _ROW_GROUPS},
+    **{
+        part: ({*_ROW_GROUPS, "tr", "td", "th", "caption", "colgroup"}, {"table"})
+        for part in (*_ROW_GROUPS, "caption", "colgroup")
+    },
 }
 _ENDS_PARAGRAPH = (_BLOCKS - {"body", "html", "tr", "caption"}) | {"menu"}
 
@@ -82,6 +89,28 @@ def _close(stack: list[Node], tags: set[str], within: set[str]) -> None:
             return _close(stack, tags, within)
 
 
+def _place(stack: list[Node], child: Node | str) -> None:
+    """Add a child to the open element, or before the table if it cannot stand there."""
+    fits = not child.strip() if isinstance(child, str) else child.tag in _IN_TABLE
+    if stack[-1].tag in _OUTSIDE_CELLS and not fits:
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].tag == "table":
+                # An open table is the last child of its parent.
+                stack[i - 1].children.insert(-1, child)
+                return
+    stack[-1].children.append(child)
+
+
+def _back_to_table(stack: list[Node]) -> None:
+    """End what was placed before a table when the table goes on."""
+    for i in range(len(stack) - 1, 0, -1):
+        if stack[i].tag in ("table", "tr", *_ROW_GROUPS):
+            del stack[i + 1 :]
+            return
+        if stack[i].tag in (*_CELLS, "caption"):
+            return
+
+
 def build_tree(html: str) -> Node:
     """The elements of a page; unknown end tags are ignored."""
     root = Node("html")
@@ -91,7 +120,9 @@ def build_tree(html: str) -> Node:
         token = _TOKEN.search(html, at)
         text = html[at : token.start() if token else end]
         if text:
-            stack[-1].children.append(unescape(text) if "&" in text else text)
+            if stack[-1].tag == "head" and text.strip():
+                stack.pop()
+            _place(stack, unescape(text) if "&" in text else text)
         if not token:
             break
         at = token.end()
@@ -103,12 +134,23 @@ def build_tree(html: str) -> Node:
                 while stack.pop().tag != tag:
                     pass
             elif tag == "p":
-                stack[-1].children.append(Node("p"))
+                _place(stack, Node("p"))
             continue
         if tag == "html":
             continue
+        if stack[-1].tag == "head" and tag not in _IN_HEAD:
+            stack.pop()
+        if stack[-1].tag in _OUTSIDE_CELLS and any(node.tag == "table" for node in stack):
+            if tag == "form":
+                # A form between the parts of a table holds none of them.
+                continue
+            if tag == "table":
+                while stack.pop().tag != "table":
+                    pass
         if tag in _ENDS:
             _close(stack, *_ENDS[tag])
+        if tag in _IN_TABLE and tag not in _HIDDEN:
+            _back_to_table(stack)
         if tag in _ENDS_PARAGRAPH:
             _close(stack, {"p"}, {"table", "td", "th", "button"})
         if tag in _CELLS and stack[-1].tag in ("table", *_ROW_GROUPS):
@@ -116,7 +158,7 @@ def build_tree(html: str) -> Node:
             stack[-1].children.append(row)
             stack.append(row)
         node = Node(tag, token[3].strip())
-        stack[-1].children.append(node)
+        _place(stack, node)
         if tag in _RAW:
             close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
             if tag == "textarea":

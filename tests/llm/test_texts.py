@@ -106,6 +106,12 @@ def test_fuzzy_notice_with_every_single_edit():
         ("<div>x</div><div hidden>y</div><div style='display: none'>z</div><span>w</span>", "x\nw"),
         ("<pre> keep\n   this</pre>", " keep\n   this"),
         ("<title>t</title><body>1 < 2 </nothing> <b>bold", "1 < 2 bold"),
+        ("<head><title>T</title><p>text", "text"),
+        ("<head><meta charset=utf-8>\n<title>T</title>\ntext <b>bold", "text bold"),
+        ("<table><form><tr><td>text</form></table>", "text"),
+        ("<table><tr><form><td>a<td>b</form><tr><td>c</table>", "a  b\nc"),
+        ("<table>one<tr>two<td>cell</td><b>three</b><tr><td>last</table>after", "onetwothree\n\ncell\nlast\n\nafter"),
+        ("<table><tr><div>before<td>cell<table><td>inner</table></table>", "before\n\ncell\n\ninner"),
         ("", ""),
         (None, ""),
         ("<div>" * 3000 + "deep", "deep"),
