@@ -35,12 +35,13 @@ def text_quality(text: Column) -> Column:
 def sampling_key(doc_id: Column, weight: Column, seed: int) -> Column:
     """A number from 0 to 1 that orders documents as exponential keys do.
 
-    With u uniform, -ln(u) / weight is the exponential key; 1 - u^(1/weight)
-    has the same order and a bounded range.  The same id has the same key in
-    every run.
+    With u uniform, t = -ln(u) / weight is the exponential key; t / (1 + t) has
+    the same order and a bounded range, and low weights stay apart in it.  The
+    same id has the same key in every run.
     """
     uniform = (F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 53)) + 1) / float(1 << 53)
-    return F.least(1 - F.pow(uniform, 1 / F.greatest(weight, F.lit(1e-3))), F.lit(1 - 2.0**-53))
+    exponential = -F.log(uniform) / F.greatest(weight, F.lit(1e-3))
+    return exponential / (1 + exponential)
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:

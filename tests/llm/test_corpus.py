@@ -168,6 +168,13 @@ def test_mix(spark):
     assert mixing.mix(frame(spark, []), [1.0]).count() == 0
 
 
+def test_mix_of_a_source_full_of_markup(spark):
+    """Low weights keep their own keys, so half of the source is half of it."""
+    docs = frame(spark, [(i, "<td>|<td>|<td> " * 10, None, "pages", None, None) for i in range(1000)])
+    mixed = mixing.mix(docs, [1.0]).select("mix.*")
+    assert {r["copies"]: r["count"] for r in mixed.groupBy("copies").count().collect()} == {1: 500, 2: 500}
+
+
 def test_targets_pass_on_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 1000), (None, 10)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes, [3.0, 1.0, 2.0], 1.5, 2.0).collect()}
