@@ -8,7 +8,9 @@ time instead:
 1. Every window of ``length`` bytes has an anchor, the 32-byte string in it
    with the smallest hash.  Equal windows have equal anchors, so a window
    whose anchor occurs once in the corpus is unique.  This leaves few suffixes.
-2. The others go to the bucket of their anchor, together with their bytes.
+2. The others go to the bucket of their anchor, together with their bytes.  An
+   anchor with very many windows, such as a phrase that most documents quote,
+   would overfill its bucket: a hash of the whole window takes its place.
 3. A bucket sorts its suffixes by their first and last 16 bytes.  Long ties
    are resolved by ranks computed beforehand for a difference cover: of the
    positions modulo 13 only 0, 1, 3 and 9 have ranks, and any two suffixes
@@ -24,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -165,7 +168,7 @@ def _repeated(same: np.ndarray) -> np.ndarray:
     return first[same] < np.arange(len(same))
 
 
-_ASKED = f"bucket long, {BLOCK} long, anchors binary"
+_ASKED = f"bucket long, {BLOCK} long, anchors binary, counts binary"
 _PIECES = f"bucket long, {BLOCK} long, anchors binary, ids binary, firsts binary, sizes binary, bytes binary"
 _REMOVED = f"{BLOCK} long, firsts binary, sizes binary"
 
@@ -183,10 +186,12 @@ class _Steps:
     length: int
     buckets: int
     result: pa.Schema
+    crowd: int  # pieces from which an anchor is split
 
     def ask(self, block: pa.Table) -> pa.Table:
         _, text, ends = _block_text(block)
-        anchors = np.unique(_anchored_runs(np.frombuffer(text, np.uint8), ends, self.length)[0])
+        runs = _anchored_runs(np.frombuffer(text, np.uint8), ends, self.length)[0]
+        anchors, counts = np.unique(runs, return_counts=True)
         edges = bucket_edges(anchors, self.buckets)
         full = np.flatnonzero(np.diff(edges))
         number = block.column(BLOCK)[0].as_py()
@@ -195,15 +200,34 @@ class _Steps:
                 "bucket": pa.array(full, pa.int64()),
                 BLOCK: pa.array([number] * len(full), pa.int64()),
                 "anchors": pa.array([packed(anchors[edges[i] : edges[i + 1]]) for i in full], pa.binary()),
+                "counts": pa.array([packed(counts[edges[i] : edges[i + 1]].astype("i4")) for i in full], pa.binary()),
             }
         )
 
     def answer(self, bucket: pa.Table) -> pa.Table:
         asked = unpacked(bucket.column("anchors"), "u8")
-        found, counts = np.unique(np.concatenate(asked), return_counts=True)
-        shared = found[counts > 1]
-        return bucket.set_column(
-            2, "anchors", pa.array([packed(a[np.isin(a, shared, assume_unique=True)]) for a in asked], pa.binary())
+        _, where, blocks = np.unique(np.concatenate(asked), return_inverse=True, return_counts=True)
+        pieces = np.zeros(len(blocks), dtype=np.int64)
+        np.add.at(pieces, where, np.concatenate(unpacked(bucket.column("counts"), "i4")))
+        parts = [(a, w[blocks[w] > 1], blocks[w] > 1) for a, w in zip(asked, np.split(where, np.cumsum([len(a) for a in asked])[:-1]))]
+        return pa.table(
+            {
+                "bucket": bucket.column("bucket"),
+                BLOCK: bucket.column(BLOCK),
+                "anchors": pa.array([packed(a[shared]) for a, _, shared in parts], pa.binary()),
+                "counts": pa.array([packed(np.minimum(pieces[w], 1 << 30).astype("i4")) for _, w, _ in parts], pa.binary()),
+            }
+        )
+
+    def _split(self, text: bytes, anchors, firsts, sizes, crowded):
+        """Runs whose ``crowded`` ones are single windows with their own hashes."""
+        alone = np.repeat(firsts[crowded], sizes[crowded])
+        alone += np.arange(len(alone)) - np.repeat(np.cumsum(sizes[crowded]) - sizes[crowded], sizes[crowded])
+        hashes = (xxhash.xxh64_intdigest(text[i : i + self.length]) for i in alone.tolist())
+        return (
+            np.concatenate([anchors[~crowded], np.fromiter(hashes, np.uint64, len(alone))]),
+            np.concatenate([firsts[~crowded], alone]),
+            np.concatenate([sizes[~crowded], np.ones_like(alone)]),
         )
 
     def cut_pieces(self, block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -211,11 +235,17 @@ class _Steps:
         anchors, firsts, sizes = _anchored_runs(np.frombuffer(text, np.uint8), ends, self.length)
         found, where, counts = np.unique(anchors, return_inverse=True, return_counts=True)
         shared = joined(unpacked(answers.column("anchors"), "u8"), "u8")
-        wanted = np.flatnonzero(((counts > 1) | np.isin(found, shared))[where])
+        wanted = ((counts > 1) | np.isin(found, shared))[where]
+        anchors, firsts, sizes = anchors[wanted], firsts[wanted], sizes[wanted]
+        crowded = np.isin(anchors, shared[joined(unpacked(answers.column("counts"), "i4"), "i4") > self.crowd])
+        if crowded.any():
+            anchors, firsts, sizes = self._split(text, anchors, firsts, sizes, crowded)
+            order = np.argsort(firsts)
+            anchors, firsts, sizes = anchors[order], firsts[order], sizes[order]
         # Equal pieces of one block: the first stands for all, the others are repeats.
         seen: set[bytes] = set()
         pieces, repeats = [], []
-        for i in wanted.tolist():
+        for i in range(len(firsts)):
             piece = text[firsts[i] : firsts[i] + sizes[i] + self.length - 1]
             if piece in seen:
                 repeats.append(i)
@@ -331,7 +361,7 @@ class _Steps:
         return pa.table([*columns.values(), facts], names=[*columns, "repeats"]).cast(self.result)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 6 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 6 << 20, crowd: int = 50_000) -> DataFrame:
     """Cut every byte covered by ``length`` bytes that already occurred.
 
     ``docs`` has ``doc_id`` (a whole number) and ``text``; an occurrence is
@@ -339,6 +369,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 6 << 2
     Documents without id come last, repeated ids one after the other.  Matches
     stay within documents and are judged on the texts as given.
 
+    A 32-byte string with over ``crowd`` places is spread over several tasks,
+    which changes nothing in the result.
+
     Returns all columns of ``docs`` with the remaining ``text`` (characters
     that lost some of their bytes are left out) and a struct ``repeats``: text
     bytes, removed bytes, removed runs and the SHA-256 of the remaining bytes.
@@ -351,7 +384,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 6 << 2
     blocked, n = in_blocks(docs, block_bytes)
     texts = blocked.withColumn("text", F.col("text").cast("binary"))
     result = StructType([*docs.schema.fields, StructField("repeats", REPEATS)])
-    steps = _Steps(length, n, to_arrow_schema(result))
+    steps = _Steps(length, n, to_arrow_schema(result), crowd)
     # All three readers take the same columns, so the texts are shuffled once.
     answers = texts.groupBy(BLOCK).applyInArrow(lambda t: steps.ask(t), _ASKED).groupBy("bucket").applyInArrow(lambda t: steps.answer(t), _ASKED)
     pieces = texts.groupBy(BLOCK).cogroup(answers.groupBy(BLOCK)).applyInArrow(lambda t, u: steps.cut_pieces(t, u), _PIECES)

@@ -7,6 +7,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -19,8 +21,8 @@ TERM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
 
-@pytest.mark.parametrize("block_bytes", [2_000, 1 << 20])
-def test_repeated_passages(spark, block_bytes):
+@pytest.mark.parametrize("block_bytes, crowd", [(2_000, 50_000), (1 << 20, 50_000), (2_000, 2)])
+def test_repeated_passages(spark, block_bytes, crowd):
     rows = documents()
     seen, expected = set(), {}
     for doc_id, text, *_ in rows:
@@ -34,11 +36,25 @@ def test_repeated_passages(spark, block_bytes):
         runs = len([r for r in bytes(gone).split(b"\0") if r])
         expected[doc_id] = (len(raw), len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest())
     docs = frame(spark, rows).withColumn("_block", F.lit("mine")).withColumn("repeats", F.lit(1))
-    got = suffixes.remove_repeats(docs, block_bytes=block_bytes)
+    got = suffixes.remove_repeats(docs, block_bytes=block_bytes, crowd=crowd)
     assert got.columns == ["doc_id", "text", "lang", "source", "n_chars", "score", "repeats"]
     assert {r["doc_id"]: tuple(r["repeats"]) for r in got.collect()} == expected
 
 
+def test_phrase_quoted_everywhere_is_spread():
+    """A short phrase in ever new surroundings must not fill one bucket."""
+    rng = random.Random(2)
+    texts = [f"{sentence(rng, 30)} quoted by every single document there is {sentence(rng, 30)}" for _ in range(200)]
+    blocks = [
+        pa.table({"doc_id": range(k, 200, 2), "text": [t.encode() for t in texts[k::2]], "_block": [k] * 100}) for k in (0, 1)
+    ]
+    steps = suffixes._Steps(100, 1, None, 50)
+    answers = steps.answer(pa.concat_tables([steps.ask(b) for b in blocks]))
+    pieces = [steps.cut_pieces(b, answers.slice(k, 1)) for k, b in enumerate(blocks)]
+    anchors = [a for p in pieces for row in p.column("anchors") for a in np.frombuffer(row.as_py(), "u8").tolist()]
+    assert anchors and max(Counter(anchors).values()) <= 50
+
+
 def test_repeated_passages_without_ids_or_rows(spark):
     text = "".join(map(str, range(200)))
     got = suffixes.remove_repeats(frame(spark, [(None, text, *[None] * 4), (5, text, *[None] * 4), (5, text, *[None] * 4)]))
