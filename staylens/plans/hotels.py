@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import cleaning, hotels
 from staylens.plans import sql_text
+from staylens.schemas import DIRECTORY_SCHEMA
 from staylens.session import data_key, job_dir
-from staylens.sources.csv_io import write_csv
+from staylens.sources.csv_io import read_csv, write_csv
 from staylens.sources.tables import read_raw_reviews, write_parquet
 
 
@@ -57,6 +58,11 @@ def build_hotel_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory
 
 
+def read_hotel_directory(spark: SparkSession, path: str) -> DataFrame:
+    """An existing directory CSV, to start a report from."""
+    return read_csv(spark, path, DIRECTORY_SCHEMA)
+
+
 def build_hotel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole report job: build the directory, join it to the summary on
     address and write the report as a table and as a CSV export (address
