@@ -12,6 +12,7 @@ The benchmark is the query set: it is cut into blocks of at most
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.texts import terms
+from staylens.session import fresh_dir
+from staylens.sources.tables import write_parquet
 
 _HITS = "n_words long, spans array<struct<start:int,stop:int>>, items array<long>"
 
@@ -95,22 +98,22 @@ def _merged(spans: list[tuple[int, int]]) -> list[dict]:
     return out
 
 
-def _blocks(benchmark: DataFrame, block_words: int) -> list[list[tuple]]:
+def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple]]:
     """The items in lists of at most ``block_words`` words, or of one longer item."""
-    out, room = [[]], block_words
+    block, room = [], block_words
     rows = benchmark.where(F.col("text").isNotNull()).select("item_id", F.col("text").cast("binary").alias("text"))
     for row in rows.toLocalIterator():
         n = len(row["text"]) // 2 + 1
-        if n > room and out[-1]:
-            out.append([])
-            room = block_words
-        out[-1].append((row["item_id"], bytes(row["text"])))
+        if n > room and block:
+            yield block
+            block, room = [], block_words
+        block.append((row["item_id"], bytes(row["text"])))
         room -= n
-    return out
+    yield block
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: int = 20_000_000
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: int = 500_000
 ) -> DataFrame:
     """Where the texts of ``docs`` repeat windows of ``benchmark`` items verbatim.
 
@@ -118,14 +121,22 @@ def benchmark_matches(
     items, end exclusive) and ``items`` (ids of the items found).  Items of
     fewer than ``window`` words count as one window; items without words and
     null texts match nothing, and an item without id is searched but not
-    listed.  ``doc_id`` has to be unique if the benchmark
-    takes more than one block.
+    listed.  The driver and each worker hold one block of about ``block_words``
+    benchmark words at a time.
     """
     sc = docs.sparkSession.sparkContext
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    found = []
-    for block in _blocks(benchmark, block_words):
+    found, blocks = [], _blocks(benchmark, block_words)
+    block, following = next(blocks), next(blocks, None)
+    if following:
+        # Rows get a number that stays the same for every block.
+        path = fresh_dir(docs.sparkSession, "numbered_texts")
+        write_parquet(texts.withColumn("_row", F.monotonically_increasing_id()), path)
+        texts = docs.sparkSession.read.parquet(path)
+    keys = [f for f in texts.columns if f != "text"]
+    schema = ", ".join([f"doc_id {id_type}", *["_row long"] * (len(keys) - 1), _HITS])
+    while block is not None:
         windows = sc.broadcast(_Windows(block, window))
 
         def search(batches, windows=windows):
@@ -133,15 +144,16 @@ def benchmark_matches(
                 hits = windows.value.search(batch.column("text").to_pylist())
                 part = pa.Table.from_pylist(hits, _ARROW)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), *(c.combine_chunks() for c in part.columns)],
-                    names=["doc_id", *part.column_names],
+                    [*map(batch.column, keys), *(c.combine_chunks() for c in part.columns)],
+                    names=[*keys, *part.column_names],
                 )
 
-        found.append(texts.mapInArrow(search, f"doc_id {id_type}, {_HITS}"))
+        found.append(texts.mapInArrow(search, schema))
+        block, following = following, next(blocks, None)
     if len(found) == 1:
         return found[0]
     # Spans of different blocks may overlap: merge them in start order.
-    joined = reduce(DataFrame.union, found).groupBy("doc_id").agg(
+    joined = reduce(DataFrame.union, found).groupBy("doc_id", "_row").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
@@ -162,7 +174,7 @@ def benchmark_matches(
             ),
         ).otherwise(F.concat(done, F.array(s))),
     )
-    return joined.withColumn("spans", merged)
+    return joined.withColumn("spans", merged).drop("_row")
 
 
 _ARROW = pa.schema(

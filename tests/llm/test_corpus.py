@@ -140,6 +140,14 @@ def test_benchmark_matches(spark, block_words):
     assert contamination.without_benchmark(frame(spark, rows), empty).count() == len(rows)
 
 
+@pytest.mark.parametrize("block_words", [1, 1_000_000])
+def test_benchmark_matches_keep_rows_with_one_id_apart(spark, block_words):
+    rows = [(i, t, *[None] * 4) for i, t in [(1, "red fox"), (1, "x blue owl"), (None, "none"), (None, "red fox")]]
+    benchmark = spark.createDataFrame([(1, "red fox"), (2, "blue owl")], "item_id long, text string")
+    got = contamination.benchmark_matches(frame(spark, rows), benchmark, block_words=block_words).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["items"]) for r in got) == [(0, 1, []), (0, 2, [1]), (1, 2, [1]), (1, 3, [2])]
+
+
 @pytest.mark.parametrize("order, block_bytes", [(2, 1_000), (2, 1 << 20), (3, 1_000)])
 def test_backoff_scores(spark, order, block_bytes):
     rows = documents()
