@@ -48,11 +48,12 @@ def _splits(df: DataFrame, order_col: str, rows: int) -> list[float]:
     return sorted(set(points))
 
 
-def global_row_number(df: DataFrame, order_col: str, out: str = "position") -> DataFrame:
+def global_row_number(df: DataFrame, order_col: str, out: str = "position", ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``out`` = 1, 2, ... in ascending order of the numeric ``order_col``.
 
-    ``order_col`` must be non-null and unique for the numbering to be
-    deterministic.  Runs two small jobs (row count and bucket counts) before
+    Equal values are numbered in the order of the ``ties`` columns.
+    ``order_col`` must be non-null, and unique together with ``ties`` for the
+    numbering to be deterministic.  Runs two small jobs (row count and bucket counts) before
     returning the lazy result.
     """
     rows = df.count()
@@ -67,7 +68,7 @@ def global_row_number(df: DataFrame, order_col: str, out: str = "position") -> D
         running += n
     bucket_type = bucketed.schema["_bucket"].dataType.simpleString()
     before = df.sparkSession.createDataFrame(offsets, f"_bucket {bucket_type}, _before long")
-    local = Window.partitionBy("_bucket").orderBy(order_col)
+    local = Window.partitionBy("_bucket").orderBy(order_col, *ties)
     return (
         bucketed.withColumn("_rank", F.row_number().over(local))
         .join(before, "_bucket")
