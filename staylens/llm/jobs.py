@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import backoff, contamination, licenses, lines, mixing, rendering, simhash, suffixes, toxicity
+from staylens.llm import (
+    backoff,
+    contamination,
+    doubling,
+    licenses,
+    lines,
+    mixing,
+    rendering,
+    resampling,
+    simhash,
+    suffixes,
+    toxicity,
+)
 from staylens.sources.tables import read_table
 
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
@@ -125,3 +137,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page."""
     return read_table(spark, data_dir, "pages").select("page_id", "url", rendering.visible_text(F.col("html")).alias("text"))
+
+
+def target_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents whose words resemble the benchmark most, drawn at random."""
+    found = resampling.importance_ranks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 20 words that occurred before."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return doubling.remove_repeats(docs).select(
+        "doc_id", "repeats.*", F.sha2(kept.cast("binary"), 256).alias("kept_sha256")
+    )
