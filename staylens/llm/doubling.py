@@ -38,7 +38,7 @@ _REPEATED = f"{BLOCK} long, hashes binary"
 def window_lengths(length: int, shortest: int) -> list[int]:
     """``length`` and its halves, rounded up, down to ``shortest``, ascending."""
     lengths = [length]
-    while (lengths[0] + 1) // 2 >= shortest:
+    while shortest <= (lengths[0] + 1) // 2 < lengths[0]:
         lengths.insert(0, (lengths[0] + 1) // 2)
     return lengths
 
@@ -54,10 +54,7 @@ class _Windows:
     def __init__(self, block: pa.Table):
         self.docs = in_order(block)
         texts = [words(t) for t in self.docs.column("text").to_pylist()]
-        number: dict[bytes, int] = {}
-        codes = [np.fromiter((number.setdefault(w, len(number)) for w in t), np.int64, len(t)) for t in texts]
-        names = np.fromiter((xxhash.xxh64_intdigest(w) for w in number), np.uint64, len(number))
-        self.word = names[joined(codes, "i8")]
+        self.word = joined([np.fromiter(map(xxhash.xxh64_intdigest, t), np.uint64, len(t)) for t in texts], "u8")
         self.sizes = np.array([len(t) for t in texts], dtype=np.int64)
         self.ends = np.cumsum(self.sizes)
 
