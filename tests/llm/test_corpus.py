@@ -13,7 +13,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from staylens.llm import backoff, components, contamination, mixing, simhash, suffixes, toxicity
+from staylens.llm import backoff, contamination, mixing, simhash, suffixes, toxicity
+from staylens.operators import components
 from tests.llm.rows import documents, frame, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
