@@ -60,6 +60,29 @@ def hotel_directory(clean: DataFrame) -> DataFrame:
     )
 
 
+def summary_and_directory(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`hotel_summary` and :func:`hotel_directory` from one pass over the reviews.
+
+    The reviews are grouped by address and by name at the same time.  The
+    result has a row per address and per name and is kept in the shared
+    folder, so neither half reads the reviews again.
+    """
+    shared_dir(clean.sparkSession)
+    keys = ["hotel_address", "hotel_name"]
+    place = {"hotel_address": "hotel_address", "city": "city", "latitude": "hotel_latitude", "longitude": "hotel_longitude"}
+    # Grouping columns are null in the other grouping, so the place is taken from copies.
+    copied = clean.select("review_id", "score", *keys, F.struct(*(F.col(c).alias(n) for n, c in place.items())).alias("_place"))
+    first = F.min_by("_place", "review_id").alias("_first")
+    grouped = (
+        copied.groupingSets([["hotel_address"], ["hotel_name"]], *keys)
+        .agg(F.grouping("hotel_address").alias("_by_name"), *score_summary_aggs(F.col("score")), first)
+        .checkpoint()
+    )
+    summary = grouped.where("_by_name = 0 and hotel_address is not null").select("hotel_address", *score_summary_columns())
+    directory = grouped.where("_by_name = 1 and hotel_name is not null").select(F.col("hotel_name").alias("name"), "_first.*")
+    return summary, directory
+
+
 def hotel_first_reviews(clean: DataFrame) -> DataFrame:
     """Lowest review_id of every hotel name."""
     return (

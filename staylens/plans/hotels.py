@@ -51,8 +51,12 @@ def hotel_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_hotel_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole directory job: write the directory as a table and as a CSV
     export, and return the table (CSV cannot tell an empty name from none)."""
+    return _write_directory(spark, data_dir, hotels.hotel_directory(_current_clean(spark, data_dir)))
+
+
+def _write_directory(spark: SparkSession, data_dir: str, directory: DataFrame) -> DataFrame:
     path = job_dir(spark, "hotel_directory", data_key(data_dir), "table")
-    write_parquet(hotels.hotel_directory(_current_clean(spark, data_dir)), path)
+    write_parquet(directory, path)
     directory = spark.read.parquet(path)
     write_csv(directory, job_dir(spark, "hotel_directory", data_key(data_dir), "csv"), directory.columns)
     return directory
@@ -68,8 +72,8 @@ def build_hotel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     address and write the report as a table and as a CSV export (address
     first, missing values as empty fields).  Returns the table."""
     path = job_dir(spark, "hotel_report", data_key(data_dir), "table")
-    summary = hotels.hotel_summary(_current_clean(spark, data_dir))
-    write_parquet(hotels.hotel_report(summary, build_hotel_directory(spark, data_dir)), path)
+    summary, directory = hotels.summary_and_directory(_current_clean(spark, data_dir))
+    write_parquet(hotels.hotel_report(summary, _write_directory(spark, data_dir, directory)), path)
     report = spark.read.parquet(path)
     write_csv(report, job_dir(spark, "hotel_report", data_key(data_dir), "csv"))
     return report
@@ -79,11 +83,10 @@ def top_rated_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which five hotels have the best reviews, and where are they?
 
     Raw export -> current clean reviews -> summary by address and directory
-    by name -> report -> top five, as one lazy plan.
+    by name -> report -> top five.  The export is read once.
     """
-    clean = _current_clean(spark, data_dir)
-    report = hotels.hotel_report(hotels.hotel_summary(clean), hotels.hotel_directory(clean))
-    return hotels.top_rated_hotels(report, 5)
+    summary, directory = hotels.summary_and_directory(_current_clean(spark, data_dir))
+    return hotels.top_rated_hotels(hotels.hotel_report(summary, directory), 5)
 
 
 # DuckDB statements stating each result over the raw tables.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.functions import parse_review_date
-from staylens.functions.dates import utc_midnight_micros
+from staylens.functions.dates import utc_day, utc_midnight_micros
 from staylens.operators import cleaning
 from staylens.operators.incremental import PART
 from staylens.plans import incremental, sql_text
@@ -177,7 +177,7 @@ def stream_score_reviews(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         rows = cleaning.clean_reviews(batch).select(
-            F.to_date("ingested_at").alias("arrival_day"),
+            utc_day(F.col("ingested_at")).alias("arrival_day"),
             "review_id",
             "ingested_at",
             F.col("sentiment").cast("double").alias("label"),
@@ -188,7 +188,8 @@ def stream_score_reviews(
         days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
         rows = rows.join(stored.where(F.col("arrival_day").isin(days)).select(*keys), keys, "left_anti")
         scored = model.transform(rows).select(*PREDICTION_SCHEMA.names)
-        scored.write.mode("append").partitionBy("arrival_day").parquet(table_path)
+        # Few files a day: rows of a day are written together, a very full day by several tasks.
+        scored.hint("rebalance", "arrival_day").write.mode("append").partitionBy("arrival_day").parquet(table_path)
 
     _run(source.writeStream.foreachBatch(score), checkpoint)
     return _predictions(spark, table_path).select("review_id", "ingested_at", "label", "prediction")
