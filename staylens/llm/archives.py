@@ -4,8 +4,8 @@ An ARC file begins with a version block that names the fields of its record
 lines: version 1 has five, version 2 ten.  A record is such a line and as many
 bytes as its last field declares.  ARC records have no identifiers, types or
 digests, so the converter derives them: ids from archive name and offset,
-dates from the 14-digit capture time, types from the URL's scheme, SHA-256
-digests from the payload.  A payload captured before becomes a revisit record.
+dates from the 14-digit capture time, types from the content's HTTP status
+line, SHA-256 digests from the payload.  A payload captured before becomes a revisit record.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ _CAPTURE_COLUMNS = (
     "http_header string, payload binary"
 )
 _END = b"\r\n\r\n"
+_STATUS_LINE = re.compile(rb"HTTP/\d[.\d]* +\d{3}")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -54,35 +55,76 @@ def _unzipped(content: bytes) -> bytes:
     return b"".join(parts) if parts else content
 
 
-def arc_records(content: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+def _record_line(line: str, version: int) -> dict[str, str] | None:
+    """The fields of a record line, or None if it cannot be one."""
+    names = ARC_FIELDS[2 if version >= 2 else 1]
+    # A URL may hold spaces; the other fields cannot.
+    fields = dict(zip(names, line.rsplit(" ", len(names) - 1)))
+    readable = len(fields) == len(names) and fields["length"].isdecimal() and fields["date"].isdecimal()
+    return fields if readable else None
+
+
+def arc_records(content: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
     """(version, offset, fields, body) of each capture in an ARC file.
 
     A record that declares more bytes than the file has left is damaged: what
-    is there becomes its body.
+    is there becomes its body.  Where a record line should be but none can be
+    read, everything up to the next readable one is returned without fields.
     """
     content = _unzipped(content)
-    version, at = 1, 0
+    version, at, lost = 1, 0, None
     while at < len(content):
         line_end = content.find(b"\n", at)
-        if line_end < 0:
-            return
+        line_end = len(content) if line_end < 0 else line_end
         line = content[at:line_end].decode("utf-8", "replace").rstrip("\r")
-        if not line.strip():
+        described = line.startswith("filedesc:") and line.rsplit(" ", 1)[-1].isdecimal()
+        fields = None if described else _record_line(line, version)
+        if fields is None and not described:
+            if line.strip() and lost is None:
+                lost = at
             at = line_end + 1
             continue
-        if line.startswith("filedesc:"):
-            length = int(line.rsplit(" ", 1)[1])
-            body = content[line_end + 1 : line_end + 1 + length]
-            version = int(body.split(b" ", 1)[0] or b"1")
-            at = line_end + 1 + length
-            continue
-        names = ARC_FIELDS[2 if version >= 2 else 1]
-        # A URL may hold spaces; the other fields cannot.
-        values = line.rsplit(" ", len(names) - 1)
-        fields = dict(zip(names, values))
-        length = int(fields["length"])
-        yield version, at, fields, content[line_end + 1 : line_end + 1 + length]
-        at = line_end + 1 + length
+        if lost is not None:
+            yield version, lost, None, content[lost:at]
+            lost = None
+        end = line_end + 1 + int(line.rsplit(" ", 1)[-1])
+        body = content[line_end + 1 : end]
+        if described:
+            version = 2 if body[:1] == b"2" else 1
+        else:
+            yield version, at, fields, body
+        at = end
+    if lost is not None:
+        yield version, lost, None, content[lost:]
+
+
+def _from_arc(archives: DataFrame, row_of, schema: pa.Schema, columns: str) -> DataFrame:
+    """``row_of`` each record of ARC files given as ``path`` and ``content``; None adds no row."""
+
+    def rows_of(batches):
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                rows = []
+                for record in arc_records(content.as_py() or b""):
+                    row = row_of(path.as_py(), *record)
+                    rows += [row] if row else []
+                    if len(rows) == 500:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows = []
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return archives.select("path", "content").mapInArrow(rows_of, columns)
+
+
+def _capture(archive: str, version: int, offset: int, fields: dict[str, str] | None, body: bytes) -> dict | None:
+    if fields is None:
+        return None
+    header = None
+    if _STATUS_LINE.match(body):
+        head, _, body = body.partition(_END)
+        header = head.decode("utf-8", "replace")
+    row = {k: fields[k] for k in ("url", "ip", "date", "content_type")}
+    return row | {"archive": archive, "offset": offset, "arc_version": version, "http_header": header, "payload": body}
 
 
 def read_arc(archives: DataFrame) -> DataFrame:
@@ -90,35 +132,20 @@ def read_arc(archives: DataFrame) -> DataFrame:
 
     Spark's ``binaryFile`` source returns such rows.  Files may be gzipped.
     Returns one row a capture with its archive, offset, header fields, HTTP
-    header (null for other protocols) and payload.
+    header (null if it does not begin with an HTTP status line, whatever the
+    URL) and payload.  Damaged parts are passed over, see :func:`damaged_parts`.
     """
+    return _from_arc(archives, _capture, _CAPTURES, _CAPTURE_COLUMNS)
 
-    def captures(batches):
-        for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content")):
-                archive, rows = path.as_py(), []
-                for version, offset, fields, body in arc_records(content.as_py() or b""):
-                    header = None
-                    if fields["url"].lower().startswith(("http:", "https:")) and body.startswith(b"HTTP/"):
-                        head, _, body = body.partition(_END)
-                        header = head.decode("utf-8", "replace")
-                    row = {k: fields.get(k) for k in ("url", "ip", "date", "content_type")}
-                    rows.append(
-                        row
-                        | {
-                            "archive": archive,
-                            "offset": offset,
-                            "arc_version": version,
-                            "http_header": header,
-                            "payload": body,
-                        }
-                    )
-                    if len(rows) == 500:
-                        yield pa.RecordBatch.from_pylist(rows, _CAPTURES)
-                        rows = []
-                yield pa.RecordBatch.from_pylist(rows, _CAPTURES)
 
-    return archives.select("path", "content").mapInArrow(captures, _CAPTURE_COLUMNS)
+def damaged_parts(archives: DataFrame) -> DataFrame:
+    """Where ARC files cannot be read: ``archive``, ``offset`` and ``bytes`` lost."""
+    schema = pa.schema([("archive", pa.string()), ("offset", pa.int64()), ("bytes", pa.int64())])
+
+    def part(archive: str, version: int, offset: int, fields: dict[str, str] | None, body: bytes) -> dict | None:
+        return None if fields else {"archive": archive, "offset": offset, "bytes": len(body)}
+
+    return _from_arc(archives, part, schema, "archive string, offset long, bytes long")
 
 
 def _record_id(archive: Column, offset: Column) -> Column:

@@ -43,18 +43,19 @@ PHRASES = (
     Notice("cc-by-nc", "cc by nc"),
 )
 
-# Short notices as found at the end of documents and in file headers.
+# Short notices as found at the end of documents and in file headers.  The
+# license's code and version stand in the ending: an edit there names another one.
 NOTICES = (
     Notice("mit", "released under the mit license", 3),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 7),
-    Notice("apache-2", "licensed under the apache license version 2 0", 4),
-    Notice("cc-by-nc", "licensed under cc by nc 4 0", 2),
-    Notice("cc-by-sa", "licensed under cc by sa 4 0", 2),
-    Notice("gpl-3", "licensed under the gnu general public license version 3", 5),
-    Notice("gpl-2", "licensed under the gnu general public license version 2", 5),
+    Notice("apache-2", "licensed under the apache license version", 4, ending=" 2 0"),
+    Notice("cc-by-nc", "licensed under", 2, ending=" cc by nc"),
+    Notice("cc-by-sa", "licensed under", 2, ending=" cc by sa"),
+    Notice("gpl-3", "licensed under the gnu general public license version", 5, ending=" 3"),
+    Notice("gpl-2", "licensed under the gnu general public license version", 5, ending=" 2"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification", 7),
-    Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", 5),
-    # Whatever the lead-in.  Two edits would turn "mpl" into "mit", and any edit one version into another.
+    Notice("mpl-2", "subject to the terms of the mozilla public license v", 5, ending=" 2"),
+    # Whatever the lead-in.  Two edits would turn "mpl" into "mit".
     Notice("mit", "under the mit license", 1, short=True),
     Notice("apache-2", "apache license version", 2, ending=" 2", short=True),
 )

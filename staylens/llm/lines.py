@@ -17,19 +17,50 @@ from staylens.llm.texts import per_text, words
 _SENTENCE_ENDS = (".", "!", "?", "…", "。", "！", "？", ":", ";", '."', '!"', '?"', ".”", "!”", "?”", ".)", ".»")
 _SEPARATORS = {b"|", b">", b"\xc2\xbb", b"\xe2\x80\xa2", b"\xc2\xb7", b"/"}
 _SYMBOLS = b"#*$%&|<>"
-_BOILERPLATE = (
-    b"all rights reserved",
-    b"accept cookies",
-    b"uses cookies",
-    b"cookie policy",
-    b"privacy policy",
-    b"terms of service",
-    b"terms of use",
-    b"enable javascript",
-    b"click here",
-    b"skip to content",
-    b"sign in to",
-    b"subscribe to our newsletter",
+# Lower-case phrases of page furniture in English, German, French and Spanish.
+_BOILERPLATE = tuple(
+    phrase.encode()
+    for phrase in (
+        "all rights reserved",
+        "accept cookies",
+        "uses cookies",
+        "cookie policy",
+        "privacy policy",
+        "terms of service",
+        "terms of use",
+        "enable javascript",
+        "click here",
+        "skip to content",
+        "sign in to",
+        "subscribe to our newsletter",
+        "alle rechte vorbehalten",
+        "cookies akzeptieren",
+        "verwendet cookies",
+        "datenschutzerklärung",
+        "nutzungsbedingungen",
+        "javascript aktivieren",
+        "hier klicken",
+        "zum inhalt springen",
+        "newsletter abonnieren",
+        "tous droits réservés",
+        "accepter les cookies",
+        "utilise des cookies",
+        "politique de confidentialité",
+        "conditions d'utilisation",
+        "activer javascript",
+        "cliquez ici",
+        "aller au contenu",
+        "abonnez-vous à notre newsletter",
+        "todos los derechos reservados",
+        "aceptar cookies",
+        "utiliza cookies",
+        "política de privacidad",
+        "condiciones de uso",
+        "active javascript",
+        "haga clic aquí",
+        "saltar al contenido",
+        "suscríbase a nuestro boletín",
+    )
 )
 
 VERDICT = StructType(

@@ -188,13 +188,13 @@ def train(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000, chars: int = 10_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
     """Train on labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null for unknown).  At most
     about ``per_class`` documents of each class are used, picked by a hash of
-    their id, and of each the first ``chars`` characters; scoring always reads
-    whole texts.
+    their id, with their whole texts.  Repeated rows count once; rows without
+    id have no label.  Without labelled texts every score is that of no hits.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -206,12 +206,12 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000, chars: int =
         sample = part if sample is None else sample.union(part)
     if sample is None:
         return train([], [])
-    # At most 4 * per_class short rows.
+    # At most 4 * per_class texts.
     rows = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .where(F.col("text").isNotNull())
-        .select("toxic", F.substring("text", 1, chars).cast("binary").alias("text"))
+        .select("toxic", F.col("text").cast("binary").alias("text"))
         .collect()
     )
     texts = sorted((bytes(r["text"]), r["toxic"]) for r in rows)

@@ -66,3 +66,27 @@ def test_damaged_length():
     content = arc(V1, [("http://a/", "20010203040506", b"whole")])[:-4]
     ((version, _, fields, body),) = archives.arc_records(content)
     assert (version, fields["url"], body) == (1, "http://a/", b"wh")
+
+
+def test_http_captures_are_responses_whatever_the_url():
+    urls = ["ftp://a/x", "//a/b", "www.a.org/p", "", "dns:a"]
+    content = arc(V1, [(url, "20010203040506", http(b"page")) for url in urls])
+    rows = [archives._capture("a", *record) for record in archives.arc_records(content)]
+    assert [(r["url"], r["payload"], r["http_header"] is None) for r in rows] == [(url, b"page", False) for url in urls]
+
+
+def test_damaged_parts_are_passed_over_and_reported(spark):
+    good = arc(V1, [("http://a/", "20010203040506", b"first")])
+    after = b"http://b/ 10.0.0.1 20010203040507 text/html 6\nsecond\n"
+    broken = [b"garbage\n", b"http://x/ 10.0.0.1 20010203040507 text/html many\nits body\n", b"\xff\xfe\x00 1\n\nmore 2\n"]
+    files = [(str(i), bytearray(good + b + after)) for i, b in enumerate(broken)] + [("tail", bytearray(good + b"cut off"))]
+    source = spark.createDataFrame(files, "path string, content binary")
+    found = sorted((r["archive"], bytes(r["payload"])) for r in archives.read_arc(source).collect())
+    assert found == [(name, p) for name in ("0", "1", "2") for p in (b"first", b"second")] + [("tail", b"first")]
+    lost = {r["archive"]: (r["offset"], r["bytes"]) for r in archives.damaged_parts(source).collect()}
+    assert lost == {str(i): (len(good), len(b)) for i, b in enumerate(broken)} | {"tail": (len(good), 7)}
+
+
+def test_no_archives(spark):
+    none = spark.createDataFrame([], "path string, content binary")
+    assert archives.to_warc(archives.read_arc(none), F.col("date")).count() == 0

@@ -38,6 +38,9 @@ def test_line_counts(spark):
         ("Home | News | About", "navigation"),
         ("### buy%%% now$$$ cheap&&&", "symbols"),
         ("We use a cookie policy here.", "boilerplate"),
+        ("Alle Rechte vorbehalten.", "boilerplate"),
+        ("© 2020 Tous droits réservés.", "boilerplate"),
+        ("Todos los derechos reservados.", "boilerplate"),
         ("READ THIS NOW PLEASE!", "shouting"),
         ("so " * 20 + ".", "repetition"),
         ("A heading without an end", "punctuation"),
@@ -80,6 +83,13 @@ def test_license_spans(spark):
         ("available under the Apache License, Version 1.1", []),
         ("available under the MPL License", []),
         ("available under the MIT License", ["mit"]),
+        ("Licensed under CC BY-ND 4.0", []),
+        ("Licenced under CC BY-SA 4.0", ["cc-by-sa"]),
+        ("Licensed under the Apache License, Version 1.1", []),
+        ("subject to the terms of the Mozilla Public License, v. 1.1", []),
+        ("subject to the terms of the Mozila Public License, v. 2.0", ["mpl-2"]),
+        ("licensed under the GNU General Public License version 1", []),
+        ("licensed under the GNU General Public Licence, version 3", ["gpl-3"]),
     ],
 )
 def test_misspelt_notices_with_any_lead_in(notice, labels):
