@@ -9,6 +9,8 @@ padded to columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Generator, Iterator
 from html import unescape
 
 from pyspark.sql import Column
@@ -16,9 +18,13 @@ from pyspark.sql.types import StringType
 
 from staylens.llm.texts import per_text
 
+_TAG_START = re.compile(r"<(?=[a-zA-Z/!?])")
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL
 )
+# A tag with a quote that is never closed ends at the first bracket.
+_BROKEN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
+_BROKEN_TAGS = 100  # after so many, closed quotes are no longer looked for
 _ATTRIBUTE = re.compile(r"([^\s=/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -32,6 +38,11 @@ _BLOCKS = frozenset(
     h1 h2 h3 h4 h5 h6 header hgroup hr html li main nav ol p pre section summary table ul tr caption""".split()
 )
 _SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
+# Lists and tables are laid out this deep within each other; deeper ones have
+# their items and cells on plain lines.  Longer cells do not widen a column.
+_LEVELS = 20
+_WIDEST = 80
+_MOST_COLUMNS = 20  # that one cell can span
 _CELLS = ("td", "th")
 _ROW_GROUPS = ("thead", "tbody", "tfoot")
 # Elements that can stand in a head, and those that can stand in a table outside its cells.
@@ -79,96 +90,131 @@ class Node:
         return self.attribute("hidden") is not None or bool(style and _HIDDEN_STYLE.search(style))
 
 
-def _close(stack: list[Node], tags: set[str], within: set[str]) -> None:
-    """End the outermost open element in ``tags`` that is inside ``within``."""
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i].tag in within:
-            break
-        if stack[i].tag in tags:
-            del stack[i:]
-            return _close(stack, tags, within)
-
-
-def _place(stack: list[Node], child: Node | str) -> None:
-    """Add a child to the open element, or before the table if it cannot stand there."""
-    fits = not child.strip() if isinstance(child, str) else child.tag in _IN_TABLE
-    if stack[-1].tag in _OUTSIDE_CELLS and not fits:
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag == "table":
-                # An open table is the last child of its parent.
-                stack[i - 1].children.insert(-1, child)
-                return
-    stack[-1].children.append(child)
-
-
-def _back_to_table(stack: list[Node]) -> None:
-    """End what was placed before a table when the table goes on."""
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i].tag in ("table", "tr", *_ROW_GROUPS):
-            del stack[i + 1 :]
-            return
-        if stack[i].tag in (*_CELLS, "caption"):
+class _Open:
+    """The open elements, outermost first, and how many there are of each tag."""
+
+    def __init__(self, root: Node) -> None:
+        self.nodes, self.count = [root], Counter()
+
+    @property
+    def last(self) -> Node:
+        return self.nodes[-1]
+
+    def push(self, node: Node) -> None:
+        self.nodes.append(node)
+        self.count[node.tag] += 1
+
+    def cut(self, size: int) -> None:
+        """End all but the outermost ``size`` elements."""
+        while len(self.nodes) > size:
+            self.count[self.nodes.pop().tag] -= 1
+
+    def innermost(self, tags) -> int:
+        """Where the innermost of ``tags`` stands, or 0."""
+        if not any(self.count[tag] for tag in tags):
+            return 0
+        return next(i for i in range(len(self.nodes) - 1, -1, -1) if i == 0 or self.nodes[i].tag in tags)
+
+    def close(self, tags: set[str], within: set[str]) -> None:
+        """End the elements in ``tags`` that are inside the innermost of ``within``."""
+        while (at := self.innermost(tags)) and at > self.innermost(within):
+            self.cut(at)
+
+    def place(self, child: Node | str) -> None:
+        """Add a child to the open element, or before the table if it cannot stand there."""
+        fits = not child.strip() if isinstance(child, str) else child.tag in _IN_TABLE
+        if self.last.tag in _OUTSIDE_CELLS and not fits and (table := self.innermost(("table",))):
+            # An open table is the last child of its parent.
+            self.nodes[table - 1].children.insert(-1, child)
+        else:
+            self.last.children.append(child)
+
+    def back_to_table(self) -> None:
+        """End what was placed before a table when the table goes on."""
+        at = self.innermost(("table", "tr", "caption", *_ROW_GROUPS, *_CELLS))
+        if at and self.nodes[at].tag in ("table", "tr", *_ROW_GROUPS):
+            self.cut(at + 1)
+
+
+def _tags(html: str) -> Iterator[re.Match]:
+    """Tags and comments in order; what is inside a comment or tag is none."""
+    at, end, broken = 0, html.rfind(">") + 1, 0
+    while start := _TAG_START.search(html, at):
+        at = start.start()
+        comment = html.startswith("<!--", at)
+        if at >= end and not comment:
             return
+        tag = _TOKEN.match(html, at) if broken < _BROKEN_TAGS or comment else None
+        if not tag:
+            broken += 1
+            tag = _BROKEN_TAG.match(html, at)
+        # The caller may send the place to go on from.
+        at = ((yield tag) or tag.end()) if tag else at + 1
 
 
 def build_tree(html: str) -> Node:
     """The elements of a page; unknown end tags are ignored."""
     root = Node("html")
-    stack = [root]
-    at, end = 0, len(html)
+    open_ = _Open(root)
+    at, end, tokens = 0, len(html), _tags(html)
+    token = next(tokens, None)
     while at < end:
-        token = _TOKEN.search(html, at)
         text = html[at : token.start() if token else end]
         if text:
-            if stack[-1].tag == "head" and text.strip():
-                stack.pop()
-            _place(stack, unescape(text) if "&" in text else text)
+            if open_.last.tag == "head" and text.strip():
+                open_.cut(len(open_.nodes) - 1)
+            open_.place(unescape(text) if "&" in text else text)
         if not token:
             break
-        at = token.end()
-        tag = (token[2] or "").lower()
-        if not tag:
-            continue
-        if token[1]:
-            if any(node.tag == tag for node in stack[1:]):
-                while stack.pop().tag != tag:
-                    pass
-            elif tag == "p":
-                _place(stack, Node("p"))
-            continue
-        if tag == "html":
-            continue
-        if stack[-1].tag == "head" and tag not in _IN_HEAD:
-            stack.pop()
-        if stack[-1].tag in _OUTSIDE_CELLS and any(node.tag == "table" for node in stack):
-            if tag == "form":
-                # A form between the parts of a table holds none of them.
-                continue
-            if tag == "table":
-                while stack.pop().tag != "table":
-                    pass
-        if tag in _ENDS:
-            _close(stack, *_ENDS[tag])
-        if tag in _IN_TABLE and tag not in _HIDDEN:
-            _back_to_table(stack)
-        if tag in _ENDS_PARAGRAPH:
-            _close(stack, {"p"}, {"table", "td", "th", "button"})
-        if tag in _CELLS and stack[-1].tag in ("table", *_ROW_GROUPS):
-            row = Node("tr")
-            stack[-1].children.append(row)
-            stack.append(row)
-        node = Node(tag, token[3].strip())
-        _place(stack, node)
-        if tag in _RAW:
-            close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
-            if tag == "textarea":
-                node.children.append(unescape(html[at : close.start() if close else end]))
-            at = close.end() if close else end
-        elif tag not in _VOID:
-            stack.append(node)
+        at = _add_tag(open_, token, html)
+        try:
+            token = tokens.send(at)
+        except StopIteration:
+            token = None
     return root
 
 
+def _add_tag(open_: _Open, token: re.Match, html: str) -> int:
+    """Put a start or end tag into the tree; returns where the page goes on."""
+    at, tag = token.end(), (token[2] or "").lower() if token.re.groups else ""
+    if not tag or (tag == "html" and not token[1]):
+        return at
+    if token[1]:
+        if found := open_.innermost((tag,)):
+            open_.cut(found)
+        elif tag == "p":
+            open_.place(Node("p"))
+        return at
+    if open_.last.tag == "head" and tag not in _IN_HEAD:
+        open_.cut(len(open_.nodes) - 1)
+    if open_.last.tag in _OUTSIDE_CELLS and open_.count["table"]:
+        if tag == "form":
+            # A form between the parts of a table holds none of them.
+            return at
+        if tag == "table":
+            open_.cut(open_.innermost(("table",)))
+    if tag in _ENDS:
+        open_.close(*_ENDS[tag])
+    if tag in _IN_TABLE and tag not in _HIDDEN:
+        open_.back_to_table()
+    if tag in _ENDS_PARAGRAPH:
+        open_.close({"p"}, {"table", "td", "th", "button"})
+    if tag in _CELLS and open_.last.tag in ("table", *_ROW_GROUPS):
+        row = Node("tr")
+        open_.last.children.append(row)
+        open_.push(row)
+    node = Node(tag, token[3].strip())
+    open_.place(node)
+    if tag in _RAW:
+        close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
+        if tag == "textarea":
+            node.children.append(unescape(html[at : close.start() if close else len(html)]))
+        return close.end() if close else len(html)
+    if tag not in _VOID:
+        open_.push(node)
+    return at
+
+
 class _Page:
     """Lines written so far, and what has to come before the next text."""
 
@@ -200,7 +246,7 @@ class _Page:
         self.lines += lines
 
 
-def _rows(table: Node):
+def _rows(table: Node) -> Iterator[list[Node]]:
     for child in table.children:
         if isinstance(child, Node) and not child.hidden():
             if child.tag == "tr":
@@ -209,24 +255,69 @@ def _rows(table: Node):
                 yield from _rows(child)
 
 
-def _table(table: Node, depth: int) -> list[str]:
-    """Rows with cells padded to the widest of their column."""
-    captions = [c for c in table.children if isinstance(c, Node) and c.tag == "caption" and not c.hidden()]
-    rows = [[_lines(cell, depth) or [""] for cell in row] for row in _rows(table)]
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *map(len, cell))
-    out = [line for caption in captions for line in _lines(caption, depth)]
+# The functions below walk the tree.  Where they would call one another they
+# yield the call and get its result back, so that a page can be nested to any
+# depth; ``_walk`` makes the calls.
+
+
+def _walk(call: Generator) -> list[str] | None:
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as done:
+            calls.pop()
+            result = done.value
+    return result
+
+
+def _span(cell: Node) -> int:
+    """How many columns a cell stands over."""
+    stated = cell.attribute("colspan") if cell.attributes else None
+    return max(1, min(int(stated), _MOST_COLUMNS)) if stated and stated.isdecimal() else 1
+
+
+def _column_widths(rows: list[list[tuple[list[str], int]]]) -> list[int]:
+    """The widest line of each column; what cells over several need goes to their last one."""
+    widths = [0] * max((sum(span for _, span in row) for row in rows), default=0)
+    for several in (False, True):
+        for row in rows:
+            at = 0
+            for lines, span in row:
+                if (span > 1) == several:
+                    room = sum(widths[at : at + span - 1]) + 2 * (span - 1)
+                    widest = max((len(line) for line in lines if len(line) <= _WIDEST), default=0)
+                    widths[at + span - 1] = max(widths[at + span - 1], widest - room)
+                at += span
+    return widths
+
+
+def _table(table: Node, level: int) -> Generator:
+    """Rows with cells padded to the width of their columns."""
+    out, rows = [], []
+    for caption in table.children:
+        if isinstance(caption, Node) and caption.tag == "caption" and not caption.hidden():
+            out += yield _lines(caption, level)
+    for cells in _rows(table):
+        row = []
+        for cell in cells:
+            row.append(((yield _lines(cell, level)) or [""], _span(cell)))
+        rows.append(row)
+    widths = _column_widths(rows)
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            parts = ((cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths))
+        for k in range(max((len(lines) for lines, _ in row), default=0)):
+            parts, at = [], 0
+            for lines, span in row:
+                width = sum(widths[at : at + span]) + 2 * (span - 1)
+                parts.append((lines[k] if k < len(lines) else "").ljust(width))
+                at += span
             out.append("  ".join(parts).rstrip())
     return out
 
 
-def _render(node: Node, page: _Page, depth: int) -> None:
+def _render(node: Node, page: _Page, level: int) -> Generator:
+    """Write the children of a node; ``level`` counts the lists and tables around them."""
     number = 0
     for child in node.children:
         if isinstance(child, str):
@@ -245,29 +336,27 @@ def _render(node: Node, page: _Page, depth: int) -> None:
         elif tag == "input":
             if (child.attribute("type") or "").lower() in ("submit", "button", "reset"):
                 page.write(child.attribute("value") or "")
-        elif depth > 200:
-            page.write(" ".join(_strings(child)))
         elif tag == "pre":
             page.break_line(spaced=True)
             page.add_lines("".join(_strings(child)).strip("\n").split("\n"))
             page.blank = True
-        elif tag == "table":
+        elif tag == "table" and level < _LEVELS:
             page.break_line(spaced=True)
-            page.add_lines(_table(child, depth + 1))
+            page.add_lines((yield _table(child, level + 1)))
             page.blank = True
-        elif tag == "li":
+        elif tag == "li" and level < _LEVELS:
             number += 1
             mark = f"{number}. " if node.tag == "ol" else "- "
-            lines = _lines(child, depth + 1)
+            lines = yield _lines(child, level + 1)
             page.add_lines([(mark if i == 0 else " " * len(mark)) + line for i, line in enumerate(lines)])
-        elif tag in _BLOCKS:
+        elif tag in _BLOCKS or tag in _CELLS:
             # A list inside a list item follows it without a blank line.
             spaced = tag in _SPACED and not (tag in ("ul", "ol") and node.tag == "li")
             page.break_line(spaced)
-            _render(child, page, depth + 1)
+            yield _render(child, page, level)
             page.break_line(spaced)
         else:
-            _render(child, page, depth + 1)
+            yield _render(child, page, level)
 
 
 def _strings(node: Node):
@@ -281,16 +370,16 @@ def _strings(node: Node):
             todo += reversed(item.children)
 
 
-def _lines(node: Node, depth: int) -> list[str]:
+def _lines(node: Node, level: int) -> Generator:
     page = _Page()
-    _render(node, page, depth)
+    yield _render(node, page, level)
     page.break_line()
     return page.lines
 
 
 def render(html: str | None) -> str:
     """The visible text of a page; empty for null."""
-    return "\n".join(_lines(build_tree(html), 0)) if html else ""
+    return "\n".join(_walk(_lines(build_tree(html), 0))) if html else ""
 
 
 def visible_text(html: Column) -> Column:

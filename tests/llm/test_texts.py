@@ -1,6 +1,7 @@
 """Operators that look at one text at a time, against plain restatements."""
 
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -125,7 +126,36 @@ def test_fuzzy_notice_with_every_single_edit():
         ("", ""),
         (None, ""),
         ("<div>" * 3000 + "deep", "deep"),
+        ("<div>" * 3000 + "<p>one<p>two<ul><li>a<li>b</ul><table><td>x<td>y</table>", "one\n\ntwo\n\n- a\n- b\n\nx  y"),
+        ("<table><tr><td colspan=2>wide<td>c<tr><td>a<td>b<td>c</table>", "wide  c\na  b  c"),
+        ("<table><tr><td colspan=2>very wide<td>c<tr><td>a<td>b<td>c</table>", "very wide  c\na  b       c"),
+        ('<a title="never closed>text</a> <b class="x">more</b> 5" long', "text more 5\" long"),
+        ("text <b", "text <b"),
+        ("a <!-- open", "a"),
     ],
 )
 def test_rendering(html, text):
     assert rendering.render(html) == text
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div>x" * 100_000,
+        "<a " * 100_000,
+        '<a "' * 99_999 + ">",
+        "<ul><li>x" * 50_000,
+        "<table><tr><td>x" * 30_000,
+        "<td>x" * 100_000,
+        "<p><b>x</i>" * 50_000,
+        "<table>" + "<tr><td>x<td>y" * 5_000 + f"<tr><td>{'long ' * 5_000}</table>",
+        "<table>" + "<tr><td colspan=9999>x<td>y" * 5_000 + "</table>",
+    ],
+    ids=["blocks", "unfinished", "quotes", "lists", "tables", "cells", "ends", "long cell", "spans"],
+)
+def test_any_page_takes_little_time_and_room(html):
+    """Pages broken on purpose: time and output grow with the page, not with its square."""
+    start = time.process_time()
+    text = rendering.render(html)
+    assert time.process_time() - start < 20
+    assert len(text) <= 15 * len(html)
