@@ -11,8 +11,11 @@ is a hit; the share of hits against a calibrated threshold gives the score.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
+import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +44,11 @@ class ToxicityModel:
         """A function from a text's bytes to its score between 0 and 1."""
         if self.toxic_dictionary == self.ordinary_dictionary:
             return lambda text: 0.0
-        share = _share_of_hits(_gains(self.toxic_dictionary, self.ordinary_dictionary), self.gain)
+        gain = _gains(_sizes(self.toxic_dictionary), _sizes(self.ordinary_dictionary))
 
         def score(text: bytes | None) -> float:
-            x = share(terms(text))
+            words = terms(text)
+            x = sum(_gain_of_word(gain, word) >= self.gain for word in words) / (len(words) + 10)
             return x / (x + self.threshold)
 
         return score
@@ -72,9 +76,14 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
 
-def _gains(toxic_dictionary: bytes, ordinary_dictionary: bytes):
+def _sizes(dictionary: bytes) -> Callable[[bytes], int]:
+    """The compressed size of a window with this dictionary."""
+    compressor = _compressor(dictionary)
+    return lambda window: len(compressor.compress(_MARK + window))
+
+
+def _gains(toxic: Callable[[bytes], int], ordinary: Callable[[bytes], int]) -> Callable[[bytes], int]:
     """Bytes that the toxic dictionary saves on a window over the ordinary one."""
-    toxic, ordinary = _compressor(toxic_dictionary), _compressor(ordinary_dictionary)
     memo: dict[bytes, int] = {}
 
     def gain(window: bytes) -> int:
@@ -82,8 +91,7 @@ def _gains(toxic_dictionary: bytes, ordinary_dictionary: bytes):
         if known is None:
             if len(memo) >= _MEMO:
                 memo.clear()
-            framed = _MARK + window
-            known = memo[window] = len(ordinary.compress(framed)) - len(toxic.compress(framed))
+            known = memo[window] = ordinary(window) - toxic(window)
         return known
 
     return gain
@@ -96,21 +104,22 @@ def _gain_of_word(gain, word: bytes) -> int:
     return max(gain(word[i : i + _WINDOW]) for i in range(0, len(word), _WINDOW))
 
 
-def _share_of_hits(gain, least: int):
-    def share(words: list[bytes]) -> float:
-        return sum(_gain_of_word(gain, word) >= least for word in words) / (len(words) + 10)
-
-    return share
-
-
-def _beginnings(texts: list[list[bytes]], shortest: int = 2, longest: int = 12) -> Counter:
+def _beginnings(texts: list[Counter], shortest: int = 2, longest: int = 12) -> Counter:
     """In how many texts each word beginning occurs."""
     found: Counter = Counter()
     for words in texts:
-        found.update({w[:k] for w in set(words) for k in range(shortest, min(len(w), longest) + 1)})
+        found.update({w[:k] for w in words for k in range(shortest, min(len(w), longest) + 1)})
     return found
 
 
+def _hits(texts: list[Counter], gain: Callable[[bytes], int]) -> list[list[int]]:
+    """Each text's hits for every least gain; each distinct word is compressed once."""
+    gains = {word: _gain_of_word(gain, word) for word in set().union(*texts)}
+    telling = {word: np.greater_equal(g, _LEAST_GAINS) for word, g in gains.items() if g >= _LEAST_GAINS[0]}
+    none = np.zeros(len(_LEAST_GAINS), dtype=int)
+    return [sum((n * telling[w] for w, n in words.items() if w in telling), none).tolist() for words in texts]
+
+
 def _telling(
     toxic: Counter, n_toxic: int, ordinary: Counter, n_ordinary: int, share: float, shortest: int
 ) -> list[bytes]:
@@ -156,9 +165,9 @@ def train(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
     insults that recur, or many that are rare.  Each choice is tried on one half
     of the texts with the entries found in the other half.
     """
-    toxic_words = [terms(t) for t in dict.fromkeys(toxic)]
-    ordinary_words = [terms(t) for t in dict.fromkeys(ordinary)]
-    common = Counter(w for words in ordinary_words for w in set(words) if len(w) > 3)
+    toxic_words = [Counter(terms(t)) for t in dict.fromkeys(toxic)]
+    ordinary_words = [Counter(terms(t)) for t in dict.fromkeys(ordinary)]
+    common = Counter(w for words in ordinary_words for w in words if len(w) > 3)
     base = b"".join(_MARK + w for w, _ in sorted(common.items(), key=lambda x: (-x[1], x[0]))[:200]) + _MARK
     halves = [(toxic_words[i::2], ordinary_words[i::2]) for i in (0, 1)]
     found = [(_beginnings(t), len(t), _beginnings(o), len(o)) for t, o in halves]
@@ -169,17 +178,19 @@ def train(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
         return b"".join(_MARK + w for w in _telling(*counts, *choice))
 
     best, model = -1, ToxicityModel(base, base, 3, 1.0)
+    ordinary_size = cache(_sizes(base))
+    tried = set()
     for choice in _CHOICES:
-        every = entries(together, choice)
-        if not every:
+        every, *of_halves = (entries(counts, choice) for counts in (together, *found))
+        if not every or (every, *of_halves) in tried:
             continue
+        tried.add((every, *of_halves))
         rows = []
-        for counts, texts in zip(found, reversed(halves)):
-            gain = _gains(entries(counts, choice) + base, base)
-            for label, group in ((1, texts[0]), (0, texts[1])):
-                for words in group:
-                    gains = [_gain_of_word(gain, w) for w in words]
-                    rows.append((label, len(words), [sum(g >= least for g in gains) for least in _LEAST_GAINS]))
+        for telling, (toxic_half, ordinary_half) in zip(of_halves, reversed(halves)):
+            texts = toxic_half + ordinary_half
+            labels = [1] * len(toxic_half) + [0] * len(ordinary_half)
+            hits = _hits(texts, _gains(_sizes(telling + base), ordinary_size))
+            rows += zip(labels, (words.total() for words in texts), hits)
         right, least, threshold = _calibrated(rows)
         if right > best:
             best, model = right, ToxicityModel(every + base, base, least, threshold)
@@ -188,13 +199,13 @@ def train(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000, chars: int = 10_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
     """Train on labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null for unknown).  At most
     about ``per_class`` documents of each class are used, picked by a hash of
-    their id, and of each the first ``chars`` characters; scoring always reads
-    whole texts.
+    their id, with their whole texts.  Repeated rows count once; rows without
+    id have no label.  Without labelled texts every score is that of no hits.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -206,12 +217,12 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000, chars: int =
         sample = part if sample is None else sample.union(part)
     if sample is None:
         return train([], [])
-    # At most 4 * per_class short rows.
+    # At most 4 * per_class texts.
     rows = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .where(F.col("text").isNotNull())
-        .select("toxic", F.substring("text", 1, chars).cast("binary").alias("text"))
+        .select("toxic", F.col("text").cast("binary").alias("text"))
         .collect()
     )
     texts = sorted((bytes(r["text"]), r["toxic"]) for r in rows)
