@@ -8,6 +8,9 @@ where it held ''; review text is never ''), and keep timestamps to the
 microsecond.  Reading goes
 by header name, every field as text first, then each column is cast to its
 declared type, so a reordered or wider file still binds correctly.
+
+A file whose texts may hold line breaks is read by one task, so no file gets
+more than ``ROWS_PER_FILE`` rows.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+ROWS_PER_FILE = 100_000
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -43,10 +48,13 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Write a header CSV folder at ``path``, replacing any earlier one."""
+def write_csv(
+    df: DataFrame, path: str, columns: list[str] | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Write a header CSV folder at ``path``, replacing any earlier one, in
+    files of at most ``rows_per_file`` rows."""
     out = df.select(*columns) if columns else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(

@@ -35,3 +35,10 @@ def test_svm_from_clean_csv(spark, sf001, tmp_path):
     assert {(r["label"], r["prediction"]) for r in rows} == {(a, b) for a in (0.0, 1.0) for b in (0.0, 1.0)}
     assert rows[0]["train_rows"] + tested == balanced
     assert rows[0]["accuracy"] == sum(r["n"] for r in rows if r["label"] == r["prediction"]) / tested
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path):
+    """A file with line breaks in its texts is read by one task."""
+    write_csv(spark.range(5).coalesce(1), str(tmp_path / "ids"), rows_per_file=2)
+    assert len(list((tmp_path / "ids").glob("*.csv"))) == 3
+    assert sorted(r[0] for r in spark.read.csv(str(tmp_path / "ids"), header=True).collect()) == list("01234")
