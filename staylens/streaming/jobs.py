@@ -154,7 +154,9 @@ def stream_daily_review_counts(
             # Reviews are kept by week of their day, so late ones touch few parts.
             weeks = incremental.parts_of(fresh.select(week.alias(PART)))
             seen = store.parted_table(commit, "seen", SEEN_SCHEMA, weeks)
-            merged = _seen(seen.unionByName(fresh).withColumn(PART, week).repartition(PART), PART)
+            # A task for each week, however many weeks there are.
+            rows = seen.unionByName(fresh).withColumn(PART, week).repartition(max(1, len(weeks)), PART)
+            merged = _seen(rows, PART)
             new_counts = counts.where(~week.isin(weeks)).unionByName(_daily_counts(merged))
             return store.commit(commit, {"counts": new_counts}, {"seen": (merged, weeks)}, batch_id=batch_id)
         finally:
