@@ -148,7 +148,7 @@ def stream_live_accuracy(
             )
             counts = store.table(commit, "counts", COUNTS_SCHEMA).unionByName(found)
             counts = counts.groupBy("run_id", "day").agg(F.sum("matched").alias("matched"), F.sum("correct").alias("correct"))
-            kept = state.where(is_review | _still_needed(clock, within)).select(*STATE_SCHEMA.names, PART).repartition(PART)
+            kept = state.where(is_review | _still_needed(clock, within)).select(*STATE_SCHEMA.names, PART).repartition(max(1, len(parts)), PART)
             # Parts without any row left have no folder to read later.
             filled = parts_of(kept)
             last["commit"] = store.commit(
