@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.cleaning import clean_versions, current_reviews
+from staylens.operators.cleaning import clean_versions, latest_versions
 from staylens.schemas import CLEAN_COLUMNS
 
 STATE_COLUMNS = [*CLEAN_COLUMNS, "kept"]
@@ -41,8 +41,11 @@ def review_part(reviews_per_part: int = REVIEWS_PER_PART) -> Column:
 
 
 def batch_state(batch_raw: DataFrame) -> DataFrame:
-    """The latest version within a batch of every review, as state rows."""
-    return clean_versions(current_reviews(batch_raw)).select(*STATE_COLUMNS)
+    """The latest version within a batch of every review, as state rows.
+
+    Rows are cleaned first, so only the columns that are used get shuffled.
+    """
+    return latest_versions(clean_versions(batch_raw)).select(*STATE_COLUMNS)
 
 
 def merge_state(
@@ -50,19 +53,22 @@ def merge_state(
     updates: DataFrame,
     columns: list[str] = STATE_COLUMNS,
     reviews_per_part: int = REVIEWS_PER_PART,
+    parts: int = 1,
 ) -> DataFrame:
     """Newest version per review_id among the stored and the new rows, with
     the ``part`` of each.
 
     Rows with equal (review_id, ingested_at) are equal, so ties may pick
     either.  One shuffle of both inputs by part, which also serves the write.
+    It makes as many tasks as there are ``parts``, so that a task holds few of
+    them however many there are.
     """
     newest = Window.partitionBy(PART, "review_id").orderBy(F.col("ingested_at").desc())
     return (
         state.select(*columns)
         .unionByName(updates.select(*columns))
         .withColumn(PART, review_part(reviews_per_part))
-        .repartition(PART)
+        .repartition(max(1, parts), PART)
         .withColumn("_rank", F.row_number().over(newest))
         .where(F.col("_rank") == 1)
         .drop("_rank")

@@ -205,7 +205,9 @@ def merge_clean_batches(
         batch = _batch(raw, start, end)
         parts = parts_of(batch.select(incremental.review_part(reviews_per_part).alias(incremental.PART)))
         state = store.parted_table(commit, "state", STATE_SCHEMA, parts)
-        merged = incremental.merge_state(state, incremental.batch_state(batch), reviews_per_part=reviews_per_part)
+        merged = incremental.merge_state(
+            state, incremental.batch_state(batch), reviews_per_part=reviews_per_part, parts=len(parts)
+        )
         commit = store.commit(commit, {}, {"state": (merged, parts)}, through=end)
     return incremental.clean_table(store.parted_table(commit, "state", STATE_SCHEMA))
 
@@ -247,7 +249,7 @@ def apply_summary_batch(
         return store.commit(
             commit,
             {"score_counts": new_counts, "summary": new_summary.select(*SUMMARY_COLUMNS)},
-            {"state": (incremental.merge_state(state, updates, columns, reviews_per_part), parts)},
+            {"state": (incremental.merge_state(state, updates, columns, reviews_per_part, len(parts)), parts)},
             **progress,
         )
     finally:
