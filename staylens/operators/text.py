@@ -86,8 +86,11 @@ def tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:
 
 
 def review_token_sets(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct (review, token) pairs: each review counts once per token."""
-    words = tokenized(spread(rows.select("review_id", "review_text", *keep)))
+    """Distinct (review, token) pairs: each review counts once per token.
+
+    Current reviews are already spread by review_id, so ``rows`` stay where they are.
+    """
+    words = tokenized(rows.select("review_id", "review_text", *keep))
     return words.select("review_id", *keep, F.explode(F.array_distinct("words")).alias("token"))
 
 

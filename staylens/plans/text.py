@@ -8,6 +8,9 @@ from staylens.operators import cleaning, sampling, text
 from staylens.plans import sql_text
 from staylens.sources.tables import read_raw_reviews
 
+# A task sorts the texts of its reviews to find the latest versions.
+REVIEWS_PER_TASK = 100_000
+
 
 def _current_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.current_clean_reviews(read_raw_reviews(spark, data_dir))
@@ -42,7 +45,9 @@ def top_tokens_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotel_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.hotel_top_tokens(_current_clean(spark, data_dir), 10)
+    raw = read_raw_reviews(spark, data_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-raw.count() // REVIEWS_PER_TASK))
+    return text.hotel_top_tokens(cleaning.current_clean_reviews(raw, tasks=tasks), 10)
 
 
 def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
