@@ -3,7 +3,8 @@
 Terms are summed per hotel before anything is compared, so a hotel with very
 many reviews is one profile of bounded length like any other.  The hotels of a
 city are compared tile by tile: a task holds two tiles of profiles, however
-many hotels the city has, and returns only each hotel's best ones there.
+many hotels the city has, and returns only each hotel's best ones there.  Two
+tiles meet once, for the hotels of both.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators import text
 
-TILE_HOTELS = 128
+TILE_HOTELS = 512
 _FOUND = "hotel_address string, similar_address string, similarity double"
 
 
@@ -58,7 +59,17 @@ def _matrix(profiles: pd.DataFrame, num_features: int) -> np.ndarray:
     rows = np.zeros((len(profiles), num_features))
     for row, buckets, weights in zip(rows, profiles["buckets"], profiles["weights"]):
         row[buckets] = weights
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows
+
+
+def _best(names: np.ndarray, others: np.ndarray, alike: np.ndarray, k: int) -> list[tuple]:
+    """For each name (a row of ``alike``), its ``k`` best others; these are in order of address."""
+    found = []
+    for name, row in zip(names, alike):
+        best = np.argsort(-np.round(row, 6), kind="stable")[: k + 1]
+        found += [(name, others[i], row[i]) for i in best if others[i] != name and row[i] > 0]
+    return found
 
 
 def similar_hotels(
@@ -75,19 +86,19 @@ def similar_hotels(
     reviews behind it.  Hotels that share no telling word are not similar at all.
     """
     profiles = _profiles(terms, documents, tile_hotels)
-    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
     columns = ["city", "hotel_address", "buckets", "weights"]
-    own = profiles.select(*columns, F.col("tile").alias("a"), every_tile.alias("b"))
-    others = profiles.select(*columns, F.col("tile").alias("b"), every_tile.alias("a")).toDF("city", "hotel_address", "buckets", "weights", "b", "a")
-
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        right = right.sort_values("hotel_address", ignore_index=True)
-        names = right["hotel_address"].to_numpy()
+    later = F.explode(F.sequence(F.col("tile"), F.col("tiles") - 1))
+    earlier = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tile")))
+    own = profiles.select(*columns, F.col("tile").alias("a"), later.alias("b"))
+    others = profiles.select(*columns, earlier.alias("a"), F.col("tile").alias("b")).toDF(*columns, "a", "b")
+
+    def compare(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        left, right = (tile.sort_values("hotel_address", ignore_index=True) for tile in (left, right))
+        names, others = left["hotel_address"].to_numpy(), right["hotel_address"].to_numpy()
         alike = _matrix(left, num_features) @ _matrix(right, num_features).T
-        found = []
-        for name, row in zip(left["hotel_address"], alike):
-            best = np.argsort(-np.round(row, 6), kind="stable")[: k + 1]
-            found += [(name, names[i], row[i]) for i in best if names[i] != name and row[i] > 0]
+        found = _best(names, others, alike, k)
+        if key[1] != key[2]:
+            found += _best(others, names, alike.T, k)
         result = pd.DataFrame(found, columns=["hotel_address", "similar_address", "similarity"], dtype=object)
         return result.astype({"similarity": float})
 
