@@ -14,13 +14,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     NaiveBayes,
 )
 from pyspark.ml.feature import HashingTF, IDF, Tokenizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from staylens.operators.networks import SparsePerceptron
+
 NUM_FEATURES = 30_000
 PERCEPTRON_LAYERS = (1024, 16, 16, 2)
 
@@ -39,9 +40,9 @@ def linear_svm(max_iter: int = 10, reg_param: float = 0.0001) -> LinearSVC:
 
 def perceptron(
     layers: tuple[int, ...] = PERCEPTRON_LAYERS, block_size: int = 128, seed: int = 1234, max_iter: int = 200
-) -> MultilayerPerceptronClassifier:
+) -> SparsePerceptron:
     """Feed-forward network; the first layer must equal the hash width."""
-    return MultilayerPerceptronClassifier(layers=list(layers), blockSize=block_size, seed=seed, maxIter=max_iter)
+    return SparsePerceptron(layers=list(layers), blockSize=block_size, seed=seed, maxIter=max_iter)
 
 
 def linear_regression(
@@ -68,6 +69,20 @@ def fit_text_model(train: DataFrame, predictor, num_features: int = NUM_FEATURES
     return text_pipeline(predictor, num_features).fit(train)
 
 
+def hashed_text(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """``rows`` with the word counts of ``review_text`` (raw_features) in place of the text.
+
+    Several models can be fitted on these without taking the texts apart each time.
+    """
+    tokenizer, hashing, _ = feature_stages(num_features)
+    return hashing.transform(tokenizer.transform(rows)).drop("words", "review_text")
+
+
+def fit_hashed_model(train: DataFrame, predictor) -> PipelineModel:
+    """Fit IDF and ``predictor`` on rows of :func:`hashed_text`."""
+    return Pipeline(stages=[feature_stages()[-1], predictor]).fit(train)
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Apply a fitted pipeline; keeps review_id and label, adds prediction."""
     return model.transform(rows).select("review_id", "label", "prediction")

@@ -43,7 +43,7 @@ def _current_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAINING_ROWS_PER_PARTITION = 50_000
 # A feed-forward network costs far more per row than a linear model (every
 # row passes through dense layers), so its training rows are spread thinner.
-NETWORK_ROWS_PER_PARTITION = 2_500
+NETWORK_ROWS_PER_PARTITION = 20_000
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
