@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import utc_day
 from staylens.operators import cleaning, models, sampling
-from staylens.plans.models import TRAINING_ROWS_PER_PARTITION
+from staylens.plans.models import materialize
 from staylens.session import fresh_dir, remove_own
 from staylens.sources.tables import read_raw_reviews, write_parquet
 
@@ -22,54 +22,60 @@ RESULT = (
 def training_rows(versions: DataFrame, quarter: dt.date) -> DataFrame:
     """Balanced training rows as they were known when ``quarter`` began (UTC).
 
-    ``versions`` holds the cleaned versions of all reviews with their
-    ``arrival_day``.  Only what had arrived counts: neither later reviews nor
-    later edits change the rows.
+    ``versions`` holds the cleaned versions of all reviews, as :func:`_write_versions`
+    dates them.  Only what had arrived counts: neither later reviews nor later
+    edits change the rows.
     """
-    known = cleaning.latest_versions(versions.where(F.col("arrival_day") < F.lit(quarter)))
-    return sampling.balanced_sentiment_set(sampling.labeled_sentiment_text(known.where("kept")))
+    start = F.lit(quarter)
+    known = versions.where((F.col("arrival_day") < start) & (F.col("next_day").isNull() | (F.col("next_day") >= start)))
+    return sampling.balanced_sentiment_set(sampling.labeled_sentiment_text(known.where("kept"), "raw_features"))
 
 
 def _write_versions(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """All cleaned versions, written once for every quarter to read."""
+    """All cleaned versions, written once for every quarter to read.
+
+    Each has the day it arrived, the day the next version of its review did
+    (null: none has) and the quarter of the first.  These days tell which version
+    was the latest on any day, so no quarter has to put the versions in order again.
+    Texts are kept as word counts, which are the same for every quarter.
+    """
     versions = cleaning.clean_versions(raw).select(
         "review_id", "ingested_at", "sentiment", "review_text", "kept", utc_day(F.col("ingested_at")).alias("arrival_day")
     )
-    write_parquet(versions, path)
+    in_order = Window.partitionBy("review_id").orderBy("ingested_at")
+    dated = versions.select(
+        "*",
+        F.lead("arrival_day").over(in_order).alias("next_day"),
+        F.trunc(F.first("arrival_day").over(in_order), "quarter").alias("quarter"),
+    )
+    write_parquet(models.hashed_text(dated.drop("ingested_at")), path)
     return spark.read.parquet(path)
 
 
 def backtest(spark: SparkSession, raw: DataFrame) -> DataFrame:
     """Train the SVM before each quarter and test it on the reviews that first arrived in it.
 
-    Tokenizing, IDF and classifier are fitted anew for each quarter.  The test
+    IDF and classifier are fitted anew for each quarter.  The test
     rows are all labelled current reviews of the quarter, not balanced.  A
     quarter without test rows, or with training rows of one label at most, has
     no row.  No review is in both sets of a quarter, since the training set
     holds reviews that arrived before it only.
     """
-    versions_path, test_path = fresh_dir(spark, "backtest_versions"), fresh_dir(spark, "backtest_tests")
+    versions_path = fresh_dir(spark, "backtest_versions")
     versions = _write_versions(spark, raw, versions_path)
-    first_day = versions.groupBy("review_id").agg(F.min("arrival_day").alias("first_day"))
-    current = sampling.labeled_sentiment_text(cleaning.latest_versions(versions).where("kept"))
-    quarter_of = F.trunc("first_day", "quarter").alias("quarter")
-    write_parquet(current.join(first_day, "review_id").select("review_id", "label", "review_text", quarter_of), test_path)
-    tests = spark.read.parquet(test_path)
+    current = versions.where(F.col("next_day").isNull() & F.col("kept") & F.col("sentiment").isNotNull())
 
     rows = []
-    for (quarter,) in tests.select("quarter").distinct().orderBy("quarter").collect():
+    for (quarter,) in current.select("quarter").distinct().orderBy("quarter").collect():
         train_path = fresh_dir(spark, "backtest_train")
-        write_parquet(training_rows(versions, quarter), train_path)
-        train = spark.read.parquet(train_path)
+        train = materialize(training_rows(versions, quarter), train_path)
         sizes = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count("*").alias("n")).collect()}
         if len(sizes) == 2:
-            total = sum(sizes.values())
-            spread = train.repartition(-(-total // TRAINING_ROWS_PER_PARTITION), "review_id")
-            model = models.fit_text_model(spread, models.linear_svm())
-            rows.append((quarter, total, *_counts(models.score(model, tests.where(F.col("quarter") == F.lit(quarter))))))
+            model = models.fit_hashed_model(train, models.linear_svm())
+            tests = sampling.labeled_sentiment_text(current.where(F.col("quarter") == F.lit(quarter)), "raw_features")
+            rows.append((quarter, sum(sizes.values()), *_counts(models.score(model, tests))))
         remove_own(spark, train_path)
     remove_own(spark, versions_path)
-    remove_own(spark, test_path)
     return spark.createDataFrame(rows, RESULT)
 
 
