@@ -57,6 +57,8 @@ PREDICTION_SCHEMA = T.StructType(
     ]
 )
 
+PREDICTION_KEYS = ["arrival_day", "review_id", "ingested_at"]
+
 
 def read_raw_stream(
     spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1, glob: str | None = None
@@ -166,6 +168,21 @@ def stream_daily_review_counts(
     return store.table(store.last_commit(), "counts", DAILY_SCHEMA)
 
 
+def scored_versions(raw: DataFrame, model: PipelineModel) -> DataFrame:
+    """Predictions for the kept rows of ``raw``, one for each version of a review.
+
+    Copies are found after scoring, so that no review text is shuffled for it.
+    """
+    rows = cleaning.clean_reviews(raw).select(
+        utc_day(F.col("ingested_at")).alias("arrival_day"),
+        "review_id",
+        "ingested_at",
+        F.col("sentiment").cast("double").alias("label"),
+        "review_text",
+    )
+    return model.transform(rows).select(*PREDICTION_SCHEMA.names).dropDuplicates(PREDICTION_KEYS)
+
+
 def stream_score_reviews(
     spark: SparkSession, source: DataFrame, model: PipelineModel, table_path: str, checkpoint: str
 ) -> DataFrame:
@@ -175,23 +192,13 @@ def stream_score_reviews(
     The table is partitioned by arrival day, so a micro-batch is compared
     with the stored rows of its own days only.
     """
-    keys = ["arrival_day", "review_id", "ingested_at"]
-
     def score(batch: DataFrame, batch_id: int) -> None:
-        rows = cleaning.clean_reviews(batch).select(
-            utc_day(F.col("ingested_at")).alias("arrival_day"),
-            "review_id",
-            "ingested_at",
-            F.col("sentiment").cast("double").alias("label"),
-            "review_text",
-        )
-        rows = rows.dropDuplicates(keys)
         stored = _predictions(spark, table_path)
-        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
-        rows = rows.join(stored.where(F.col("arrival_day").isin(days)).select(*keys), keys, "left_anti")
-        scored = model.transform(rows).select(*PREDICTION_SCHEMA.names)
+        days = [r[0] for r in batch.select(utc_day(F.col("ingested_at"))).distinct().collect()]
+        known = stored.where(F.col("arrival_day").isin(days)).select(*PREDICTION_KEYS)
+        fresh = scored_versions(batch, model).join(known, PREDICTION_KEYS, "left_anti").select(*PREDICTION_SCHEMA.names)
         # Few files a day: rows of a day are written together, a very full day by several tasks.
-        scored.hint("rebalance", "arrival_day").write.mode("append").partitionBy("arrival_day").parquet(table_path)
+        fresh.hint("rebalance", "arrival_day").write.mode("append").partitionBy("arrival_day").parquet(table_path)
 
     _run(source.writeStream.foreachBatch(score), checkpoint)
     return _predictions(spark, table_path).select("review_id", "ingested_at", "label", "prediction")

@@ -75,6 +75,18 @@ def test_scoring_takes_rows_that_arrive_days_late(spark, tmp_path):
     assert again.count() == 2
 
 
+def test_copies_are_scored_once_and_found_without_their_texts(spark, capsys):
+    train = spark.createDataFrame([(1, 1.0, "good"), (2, 0.0, "bad")] * 5, "review_id long, label double, review_text string")
+    model = model_ops.fit_text_model(train, model_ops.naive_bayes(), 64)
+    copies = [(1, 20, "good", "8", "A", "x")] * 3
+    scored = jobs.scored_versions(reviews(spark, *copies, (1, 21, "bad", "3", "A", "x")), model)
+    assert sorted(r["prediction"] for r in scored.collect()) == [0.0, 1.0]
+    capsys.readouterr()
+    scored.explain()
+    grouped = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line]
+    assert grouped and not any("review_text" in line for line in grouped)
+
+
 def test_summary_state_holds_no_text_and_old_snapshots_go(spark, tmp_path):
     raw = reviews(spark, *((i, i, "good", "8", "A", "x") for i in range(1, 9)))
     root = str(tmp_path / "store")
