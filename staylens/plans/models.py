@@ -44,6 +44,9 @@ TRAINING_ROWS_PER_PARTITION = 50_000
 # A feed-forward network costs far more per row than a linear model (every
 # row passes through dense layers), so its training rows are spread thinner.
 NETWORK_ROWS_PER_PARTITION = 20_000
+# Starting a task in each of hundreds of iterations costs as much as thousands
+# of rows.  Once every core has a task, tasks grow up to this many times.
+LARGER_TASKS = 10
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -78,10 +81,17 @@ def split_parts(table: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _spread_rows(df: DataFrame, rows_per_partition: int) -> DataFrame:
-    parts = max(1, -(-df.count() // rows_per_partition))
+    parts = task_count(df.count(), rows_per_partition, df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(parts, "review_id") if parts > 1 else df
 
 
+def task_count(rows: int, rows_per_task: int, cores: int) -> int:
+    """Tasks for ``rows``: one per ``rows_per_task``, but no more than one per
+    core while none gets over LARGER_TASKS times as many rows."""
+    rounds = -(-rows // (cores * LARGER_TASKS * rows_per_task))
+    return max(1, min(-(-rows // rows_per_task), cores * rounds))
+
+
 def train_and_test(
     spark: SparkSession,
     data_dir: str,

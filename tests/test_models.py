@@ -97,3 +97,8 @@ def test_confusion_report_example(spark):
     df = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 1.0)], "label double, prediction double")
     rows = {(r.label, r.prediction): (r.n, r.accuracy) for r in metrics.confusion_report(df, "test").collect()}
     assert rows == {(0.0, 0.0): (1, 0.75), (0.0, 1.0): (1, 0.75), (1.0, 0.0): (0, 0.75), (1.0, 1.0): (2, 0.75)}
+
+
+def test_network_tasks_grow_before_they_outnumber_the_cores():
+    """Up to a task per core, then ten times larger tasks, then whole rounds of them."""
+    assert [models.task_count(rows, 20_000, 12) for rows in (0, 20_000, 100_000, 800_000, 2_400_000, 2_400_001)] == [1, 1, 5, 12, 12, 24]
