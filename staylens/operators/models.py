@@ -21,6 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from staylens.operators.networks import SparsePerceptron
+from staylens.operators.regression import SparseLinearRegression
 
 NUM_FEATURES = 30_000
 PERCEPTRON_LAYERS = (1024, 16, 16, 2)
@@ -46,9 +47,11 @@ def perceptron(
 
 
 def linear_regression(
-    max_iter: int = 1000, reg_param: float = 0.00001, elastic_net_param: float = 0.0008
+    max_iter: int = 1000, reg_param: float = 0.00001, elastic_net_param: float = 0.0008, many_rows: bool = False
 ) -> LinearRegression:
-    return LinearRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net_param)
+    """``many_rows`` takes the fit that reads the rows once per iteration."""
+    kind = SparseLinearRegression if many_rows else LinearRegression
+    return kind(maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net_param)
 
 
 def feature_stages(num_features: int = NUM_FEATURES) -> list:
