stream_hotel_summary: read stored reviews and score counts less often

Symptom: each micro-batch read and joined the stored reviews twice to find changed scores, joined the score counts anew for every use, and read all export columns.
Evidence: event log on 661,700 reviews: 8.09 million rows read, 9.86 million rows shuffled (371 MB), 169 stages; the stored reviews were read three times a batch.
Fix: a changed review gives its old and new score in one pass; score counts are summed once and kept for the batch; an address's mean and moments come from one shuffle; rows are cleaned in the stream, so unused columns are not read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2028 -> 1763 s, shuffle 4.98 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 4.60 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 412 -> 171 MB; at 6 GB of input CPU 4774 -> 3510 s, shuffle 28.95 -> 24.69 GB, spill 0.00 -> 0.00 GB, read 34.48 -> 28.01 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 2149 -> 1446 s, shuffle 4.99 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 4.60 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 412 -> 171 MB.

@@ -40,12 +40,18 @@ def review_part(reviews_per_part: int = REVIEWS_PER_PART) -> Column:
     return F.pmod(F.floor(F.col("review_id") / reviews_per_part), F.lit(MOST_PARTS)).cast("int")
 
 
-def batch_state(batch_raw: DataFrame) -> DataFrame:
+def batch_state(batch: DataFrame, columns: list[str] = STATE_COLUMNS, cleaned: bool = False) -> DataFrame:
     """The latest version within a batch of every review, as state rows.
 
-    Rows are cleaned first, so only the columns that are used get shuffled.
+    Raw rows are cleaned first, so only the columns that are used get
+    shuffled; ``cleaned`` tells that ``batch`` holds clean versions already.
     """
-    return latest_versions(clean_versions(batch_raw)).select(*STATE_COLUMNS)
+    return latest_versions(batch if cleaned else clean_versions(batch)).select(*columns)
+
+
+def summary_versions(raw: DataFrame) -> DataFrame:
+    """What the hotel summary needs of every raw row: a few short columns."""
+    return clean_versions(raw).select(*SUMMARY_STATE_COLUMNS)
 
 
 def merge_state(
@@ -102,15 +108,19 @@ def changed_reviews(state: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def score_count_deltas(changes: DataFrame) -> DataFrame:
-    """(hotel_address, score, delta) summed over the changed reviews."""
-    minus = changes.where(F.coalesce(F.col("old_kept"), F.lit(False)) & F.col("old_address").isNotNull()).select(
-        F.col("old_address").alias("hotel_address"), F.col("old_score").alias("score"), F.lit(-1).alias("delta")
-    )
-    plus = changes.where(F.col("new_kept") & F.col("new_address").isNotNull()).select(
-        F.col("new_address").alias("hotel_address"), F.col("new_score").alias("score"), F.lit(1).alias("delta")
+    """(hotel_address, score, delta) summed over the changed reviews.
+
+    A changed review gives both of its rows at once, so that the stored
+    reviews are read and joined only once.
+    """
+    sides = F.stack(
+        F.lit(2),
+        *("old_address", "old_score", "old_kept", F.lit(-1)),
+        *("new_address", "new_score", "new_kept", F.lit(1)),
     )
     return (
-        minus.unionByName(plus)
+        changes.select(sides.alias("hotel_address", "score", "kept", "delta"))
+        .where(F.col("kept") & F.col("hotel_address").isNotNull())
         .groupBy("hotel_address", "score")
         .agg(F.sum("delta").cast("long").alias("delta"))
         .where(F.col("delta") != 0)
@@ -119,35 +129,34 @@ def score_count_deltas(changes: DataFrame) -> DataFrame:
 
 def apply_deltas(counts: DataFrame, deltas: DataFrame) -> DataFrame:
     """Score counts plus deltas; rows that reach 0 disappear.  NULL scores
-    are a key of their own (null-safe join)."""
-    c, d = counts.alias("c"), deltas.alias("d")
-    same = (F.col("c.hotel_address") == F.col("d.hotel_address")) & F.col("c.score").eqNullSafe(F.col("d.score"))
-    joined = c.join(d, same, "full_outer")
-    return joined.select(
-        F.coalesce(F.col("c.hotel_address"), F.col("d.hotel_address")).alias("hotel_address"),
-        F.when(F.col("c.hotel_address").isNotNull(), F.col("c.score")).otherwise(F.col("d.score")).alias("score"),
-        (F.coalesce(F.col("c.reviews"), F.lit(0)) + F.coalesce(F.col("d.delta"), F.lit(0))).cast("long").alias("reviews"),
-    ).where(F.col("reviews") > 0)
+    are a key of their own."""
+    return (
+        counts.unionByName(deltas.withColumnRenamed("delta", "reviews"))
+        .groupBy("hotel_address", "score")
+        .agg(F.sum("reviews").alias("reviews"))
+        .where(F.col("reviews") > 0)
+    )
 
 
 def summary_from_counts(counts: DataFrame) -> DataFrame:
     """hotel_summary columns from (hotel_address, score, reviews) counts.
 
     Central moments are weighted sums over the distinct scores of an
-    address, so the work is bounded by distinct scores, not by reviews.
+    address, so the work is bounded by distinct scores, not by reviews.  The
+    mean is put beside each score, so the counts are read and shuffled once.
     """
-    scored = counts.where(F.col("score").isNotNull())
-    w = F.col("reviews").cast("double")
-    base = counts.groupBy("hotel_address").agg(
-        F.sum(F.when(F.col("score").isNotNull(), F.col("reviews")).otherwise(F.lit(0))).cast("long").alias("n"),
-        (F.sum(w * F.col("score")) / F.sum(F.when(F.col("score").isNotNull(), w))).alias("mean"),
-        F.min("score").alias("lo"),
-        F.max("score").alias("hi"),
-    )
+    scored = F.when(F.col("score").isNotNull(), F.col("reviews"))
+    w = scored.cast("double")
+    address = Window.partitionBy("hotel_address")
+    mean = F.sum(w * F.col("score")).over(address) / F.sum(w).over(address)
     moments = (
-        scored.join(base.select("hotel_address", "mean"), "hotel_address")
+        counts.withColumn("mean", mean)
         .groupBy("hotel_address")
         .agg(
+            F.coalesce(F.sum(scored), F.lit(0)).alias("n"),
+            F.max("mean").alias("mean"),
+            F.min("score").alias("lo"),
+            F.max("score").alias("hi"),
             F.sum(w * F.pow(F.col("score") - F.col("mean"), 2)).alias("s2"),
             F.sum(w * F.pow(F.col("score") - F.col("mean"), 3)).alias("s3"),
         )
@@ -159,7 +168,7 @@ def summary_from_counts(counts: DataFrame) -> DataFrame:
         .when(F.col("lo") == F.col("hi"), F.lit(0.0))
         .otherwise(m3 / F.pow(m2, 1.5) * F.sqrt(n * (n - 1.0)) / (n - 2.0))
     )
-    return base.join(moments, "hotel_address", "left").select(
+    return moments.select(
         "hotel_address",
         F.when(F.col("n") > 0, F.col("mean")).alias("average_score"),
         F.when(F.col("n") > 1, F.sqrt(F.col("s2") / (n - 1.0))).alias("standard_deviation"),

@@ -222,11 +222,12 @@ def merge_clean_reviews(spark: SparkSession, data_dir: str, batches: int = DEFAU
 def apply_summary_batch(
     store: BatchStore,
     commit,
-    batch_raw: DataFrame,
+    versions: DataFrame,
     reviews_per_part: int = incremental.REVIEWS_PER_PART,
     **progress,
 ):
-    """One batch of the summary job; returns the new commit.
+    """One batch of the summary job, given as ``summary_versions``; returns
+    the new commit.
 
     The changed reviews become score-count deltas, the counts are updated,
     and only the addresses with changed counts are recomputed and replaced
@@ -235,14 +236,14 @@ def apply_summary_batch(
     counts = store.table(commit, "score_counts", COUNTS_SCHEMA)
     summary = store.table(commit, "summary", SUMMARY_SCHEMA)
     columns = incremental.SUMMARY_STATE_COLUMNS
-    updates = incremental.batch_state(batch_raw).select(*columns).persist()
-    deltas = None
+    updates = incremental.batch_state(versions, columns, cleaned=True).persist()
+    deltas = new_counts = None
     try:
         parts = parts_of(updates.select(incremental.review_part(reviews_per_part).alias(incremental.PART)))
         state = store.parted_table(commit, "state", SUMMARY_STATE_SCHEMA, parts)
         changes = incremental.changed_reviews(state, updates)
         deltas = incremental.score_count_deltas(changes).persist()
-        new_counts = incremental.apply_deltas(counts, deltas)
+        new_counts = incremental.apply_deltas(counts, deltas).persist()
         affected = deltas.select("hotel_address").distinct()
         refreshed = incremental.summary_from_counts(new_counts.join(affected, "hotel_address", "left_semi"))
         new_summary = summary.join(affected, "hotel_address", "left_anti").unionByName(refreshed)
@@ -253,9 +254,9 @@ def apply_summary_batch(
             **progress,
         )
     finally:
-        updates.unpersist()
-        if deltas is not None:
-            deltas.unpersist()
+        for cached in (updates, deltas, new_counts):
+            if cached is not None:
+                cached.unpersist()
 
 
 def summary_batches(
@@ -268,7 +269,8 @@ def summary_batches(
     for start, end in bounds:
         if commit is not None and end <= commit["through"]:
             continue
-        commit = apply_summary_batch(store, commit, _batch(raw, start, end), reviews_per_part, through=end)
+        versions = incremental.summary_versions(_batch(raw, start, end))
+        commit = apply_summary_batch(store, commit, versions, reviews_per_part, through=end)
     return store.table(commit, "summary", SUMMARY_SCHEMA)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from staylens.functions import parse_review_date
 from staylens.functions.dates import utc_day, utc_midnight_micros
 from staylens.operators import cleaning
-from staylens.operators.incremental import PART
+from staylens.operators.incremental import PART, summary_versions
 from staylens.plans import incremental, sql_text
 from staylens.schemas import CLEAN_COLUMNS, RAW_SCHEMA
 from staylens.session import path_exists
@@ -98,13 +98,14 @@ def _applied(store: incremental.BatchStore, step):
 
 def stream_hotel_summary(spark: SparkSession, source: DataFrame, store_root: str, checkpoint: str) -> DataFrame:
     """Per-address score statistics kept current as reviews and edits
-    arrive; each micro-batch upserts the rows of the addresses it changes."""
+    arrive; each micro-batch upserts the rows of the addresses it changes.
+    Rows are cleaned in the stream, so only the columns in use are read."""
     store = incremental.BatchStore(spark, store_root)
 
     def step(store, commit, batch, batch_id):
         return incremental.apply_summary_batch(store, commit, batch, batch_id=batch_id)
 
-    _run(source.writeStream.foreachBatch(_applied(store, step)), checkpoint)
+    _run(summary_versions(source).writeStream.foreachBatch(_applied(store, step)), checkpoint)
     return store.table(store.last_commit(), "summary", incremental.SUMMARY_SCHEMA)
 
 

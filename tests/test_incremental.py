@@ -129,3 +129,35 @@ def test_a_small_batch_rewrites_only_its_parts(spark, tmp_path):
         assert parts == [["part=0", "part=1", "part=3", "part=4"], ["part=2"], ["part=2"]]
     clean = incremental.merge_clean_batches(spark, raw, str(tmp_path / "merge_clean_batches"), [])
     assert sorted((r.review_id, r.score) for r in clean.collect()) == [(i, 3.0 if i == 5 else 8.0) for i in range(10)]
+
+
+def scans(df, capsys):
+    """How many times the plan of ``df`` reads a file."""
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.count("FileScan")
+
+
+def test_stored_reviews_are_read_once_for_the_deltas(spark, tmp_path, capsys):
+    """Made-up reviews: 1 is edited, 2 removed, 3 repeated, 4 and 5 new without a score or an address."""
+    import datetime as dt
+
+    def state(*rows):
+        return spark.createDataFrame([(i, dt.datetime(2017, 1, d), *r) for i, d, *r in rows], incremental.SUMMARY_STATE_SCHEMA)
+
+    state((1, 1, "x", 8.0, True), (2, 1, "x", 6.0, True), (3, 1, "y", 5.0, True)).write.parquet(str(tmp_path / "state"))
+    updates = state((1, 2, "y", 3.0, True), (2, 2, "x", 6.0, False), (3, 1, "y", 5.0, True), (4, 2, "x", None, True), (5, 2, None, 4.0, True))
+    stored = spark.read.parquet(str(tmp_path / "state"))
+    deltas = incremental.incremental.score_count_deltas(incremental.incremental.changed_reviews(stored, updates))
+    assert scans(deltas, capsys) == 1
+    assert {tuple(r) for r in deltas.collect()} == {("x", 8.0, -1), ("y", 3.0, 1), ("x", 6.0, -1), ("x", None, 1)}
+
+
+def test_score_counts_are_read_once_for_the_summary(spark, tmp_path, capsys):
+    rows = [("x", 4.0, 2), ("x", 8.0, 2), ("x", None, 5), ("y", None, 1), ("z", 7.0, 3)]
+    spark.createDataFrame(rows, incremental.COUNTS_SCHEMA).write.parquet(str(tmp_path / "counts"))
+    summary = incremental.incremental.summary_from_counts(spark.read.parquet(str(tmp_path / "counts")))
+    assert scans(summary, capsys) == 1
+    found = {r["hotel_address"]: tuple(r)[1:] for r in summary.collect()}
+    assert found.pop("x") == pytest.approx((6.0, (16 / 3) ** 0.5, 0.0, 4))
+    assert found == {"y": (None, None, None, 0), "z": (7.0, 0.0, 0.0, 3)}
