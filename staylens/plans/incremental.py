incremental_hotel_summary: read the export once for all batches

Symptom: each of the four batches read and cleaned the whole export again to find its own rows.
Evidence: event log on 661,700 reviews: 7.00 million rows read (117 MB) in 111 stages, 3.3 million of them export rows.
Fix: the export is cleaned once and the few columns the summary needs are written to a folder for each batch; a batch reads only its own folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1569 -> 1069 s, shuffle 2.36 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 2.86 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 412 -> 137 MB; at 6 GB of input CPU 2819 -> 2249 s, shuffle 12.33 -> 9.47 GB, spill 0.00 -> 0.00 GB, read 30.71 -> 17.11 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 759 -> 470 MB; with hot keys, at 1 GB of input CPU 1506 -> 1252 s, shuffle 2.37 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 2.86 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 412 -> 171 MB.

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,7 @@ PROGRESS_SCHEMA = T.StructType(
 STATE_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("kept", T.BooleanType(), False)])
 # The summary needs five columns of a review, not its text.
 SUMMARY_STATE_SCHEMA = T.StructType([f for f in STATE_SCHEMA.fields if f.name in incremental.SUMMARY_STATE_COLUMNS])
+VERSIONS_SCHEMA = T.StructType([*SUMMARY_STATE_SCHEMA.fields, T.StructField("batch", T.IntegerType(), False)])
 COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("hotel_address", T.StringType(), True),
@@ -186,8 +187,12 @@ def batch_bounds(raw: DataFrame, batches: int = DEFAULT_BATCHES) -> list[tuple[d
     return [(edges[i], edges[i + 1]) for i in range(batches) if edges[i] < edges[i + 1]]
 
 
+def _arrived(start: dt.datetime, end: dt.datetime) -> Column:
+    return (F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end))
+
+
 def _batch(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    return raw.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
+    return raw.where(_arrived(start, end))
 
 
 def merge_clean_batches(
@@ -259,6 +264,19 @@ def apply_summary_batch(
                 cached.unpersist()
 
 
+def split_batches(spark: SparkSession, raw: DataFrame, bounds, path: str) -> DataFrame:
+    """The ``summary_versions`` of all batches, with the number of each row's ``batch``.
+
+    The export is read and cleaned once and written to a folder for each
+    batch, so that a batch later reads its own rows only.
+    """
+    pending = _batch(raw, min(start for start, _ in bounds), max(end for _, end in bounds))
+    number = F.coalesce(*(F.when(_arrived(start, end), F.lit(i)) for i, (start, end) in enumerate(bounds)))
+    versions = incremental.summary_versions(pending).withColumn("batch", number)
+    versions.where(F.col("batch").isNotNull()).write.partitionBy("batch").parquet(path)
+    return spark.read.schema(VERSIONS_SCHEMA).parquet(path)
+
+
 def summary_batches(
     spark: SparkSession, raw: DataFrame, root: str, bounds, reviews_per_part: int = incremental.REVIEWS_PER_PART
 ) -> DataFrame:
@@ -266,11 +284,18 @@ def summary_batches(
     return the summary table.  Resumes after the last recorded batch."""
     store = BatchStore(spark, root)
     commit = store.last_commit()
-    for start, end in bounds:
-        if commit is not None and end <= commit["through"]:
-            continue
-        versions = incremental.summary_versions(_batch(raw, start, end))
-        commit = apply_summary_batch(store, commit, versions, reviews_per_part, through=end)
+    pending = [(start, end) for start, end in bounds if commit is None or end > commit["through"]]
+    if pending:
+        split = fresh_dir(spark, "summary_batches")
+        try:
+            versions = split_batches(spark, raw, pending, split)
+            for i, (_, end) in enumerate(pending):
+                if commit is not None and end <= commit["through"]:
+                    continue
+                batch = versions.where(F.col("batch") == i).drop("batch")
+                commit = apply_summary_batch(store, commit, batch, reviews_per_part, through=end)
+        finally:
+            remove_own(spark, split)
     return store.table(commit, "summary", SUMMARY_SCHEMA)
 
 

@@ -161,3 +161,25 @@ def test_score_counts_are_read_once_for_the_summary(spark, tmp_path, capsys):
     found = {r["hotel_address"]: tuple(r)[1:] for r in summary.collect()}
     assert found.pop("x") == pytest.approx((6.0, (16 / 3) ** 0.5, 0.0, 4))
     assert found == {"y": (None, None, None, 0), "z": (7.0, 0.0, 0.0, 3)}
+
+
+def test_the_export_is_read_once_for_all_batches(spark, tmp_path):
+    """Made-up reviews in batches with a gap, an overlap and an empty range."""
+    import datetime as dt
+
+    from tests.test_restarts import reviews
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            reads.add(1)
+            yield row
+
+    raw = reviews(spark, (1, 1, "good", "8", "A", "x"), (2, 3, "fine", "6", "A", "x"), (1, 5, "bad", None, "A", "x"), (3, 6, None, "9", "A", None))
+    raw = spark.createDataFrame(raw.rdd.mapPartitions(counted), raw.schema)
+    bounds = [(dt.datetime(2017, 1, a), dt.datetime(2017, 1, b)) for a, b in ((1, 2), (4, 6), (5, 7), (8, 9))]
+    split = incremental.split_batches(spark, raw, bounds, str(tmp_path / "split"))
+    found = {(r["batch"], r["review_id"], r["hotel_address"], r["score"], r["kept"]) for r in split.collect()}
+    assert found == {(0, 1, "x", 8.0, True), (1, 1, "x", None, True), (2, 3, None, 9.0, False)}
+    assert reads.value == 4
